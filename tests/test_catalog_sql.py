@@ -25,6 +25,34 @@ CASES = {
     "snapshot_breadth": Q.SNAPSHOT_BREADTH_SQL,
     "special_treatment_codes": Q.SPECIAL_TREATMENT_CODES_SQL,
     "unlisted_quote_codes": Q.UNLISTED_QUOTE_CODES_SQL,
+    "limit_up_rows": Q.LIMIT_UP_ROWS_SQL,
+    "broken_limits": Q.BROKEN_LIMITS_SQL,
+    "limit_ups_per_code": Q.LIMIT_UPS_PER_CODE_SQL,
+    "single_limit_ups": Q.SINGLE_LIMIT_UPS_SQL,
+    "streak_rows": Q.STREAK_ROWS_SQL,
+    "limit_up_streaks": Q.LIMIT_UP_STREAKS_SQL,
+    "streak_ladder": Q.STREAK_LADDER_SQL,
+    "daily_limit_summary": Q.DAILY_LIMIT_SUMMARY_SQL,
+    "limit_ups_per_industry": Q.LIMIT_UPS_PER_INDUSTRY_SQL,
+    "single_limit_ups_per_industry": Q.SINGLE_LIMIT_UPS_PER_INDUSTRY_SQL,
+    "streak_days_per_industry": Q.STREAK_DAYS_PER_INDUSTRY_SQL,
+    "slice_manifest": Q.SLICE_MANIFEST_SQL,
+    "stray_files": Q.STRAY_FILES_SQL,
+    "run_windows": Q.RUN_WINDOWS_SQL,
+    "refresh_plan": Q.REFRESH_PLAN_SQL,
+    "pending_slices": Q.PENDING_SLICES_SQL,
+    "missing_codes": Q.MISSING_CODES_SQL,
+    "extracted_rows": Q.EXTRACTED_ROWS_SQL,
+    "restated_quotes": Q.RESTATED_QUOTES_SQL,
+    "duplicate_landings": Q.DUPLICATE_LANDINGS_SQL,
+    "slice_code_mismatches": Q.SLICE_CODE_MISMATCHES_SQL,
+    "instrument_activity": Q.INSTRUMENT_ACTIVITY_SQL,
+    "coverage_gaps": Q.COVERAGE_GAPS_SQL,
+    "suspension_spells": Q.SUSPENSION_SPELLS_SQL,
+    "late_slices": Q.LATE_SLICES_SQL,
+    "unloaded_slices": Q.UNLOADED_SLICES_SQL,
+    "run_summary": Q.RUN_SUMMARY_SQL,
+    "quote_snapshot_mismatch": Q.QUOTE_SNAPSHOT_MISMATCH_SQL,
 }
 
 SETS = ["sf0.001", "odd", "sf0.01"]

@@ -12,13 +12,18 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickwise.functions import normalise_code
 from tickwise.functions.dates import as_date
+from tickwise.operators import audit as A
 from tickwise.operators import breadth as B
 from tickwise.operators import consolidate as C
+from tickwise.operators import ingest as I
 from tickwise.operators import limits as L
 from tickwise.operators import membership as M
 from tickwise.operators import prepare as P
 from tickwise.plans.inputs import DEFAULT_END, DEFAULT_START, Inputs
+from tickwise.plans.jobs import consolidate_job
+from tickwise.session import job_dir
 
 # Industry shown by the single-industry report when none is named.
 DEFAULT_INDUSTRY = "信息技术"
@@ -126,6 +131,13 @@ def latest_snapshots(spark: SparkSession, base_dir: str) -> DataFrame:
     return B.last_polls(Inputs(spark, base_dir).table("snapshots"))
 
 
+def quote_snapshot_mismatch(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Final polls whose change or status disagrees with the consolidated day."""
+    inp = Inputs(spark, base_dir)
+    snaps = inp.table("snapshots").withColumn("code", normalise_code("code"))
+    return A.quote_snapshot_mismatch(B.last_polls(snaps), inp.consolidated)
+
+
 # ---------------------------------------------------------------- membership
 
 
@@ -222,7 +234,112 @@ def streak_days_per_industry(spark: SparkSession, base_dir: str, start=DEFAULT_S
 
 def consolidate_quotes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Consolidate and store the quote table; return the stored rows."""
-    from tickwise.plans.jobs import consolidate_job
-    from tickwise.session import job_dir
-
     return consolidate_job(spark, base_dir, job_dir(spark, "consolidate_quotes", base_dir))
+
+
+# ---------------------------------------------------------------- landing folder and refresh
+
+# Window a refresh plans for when none is given.
+DEFAULT_REFRESH_START = DEFAULT_START
+DEFAULT_REFRESH_END = DEFAULT_END
+
+
+def slice_manifest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Validly named slice files with their code and range."""
+    return I.slice_manifest(Inputs(spark, base_dir).table("slice_files")).drop("size_bytes")
+
+
+def stray_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Listed files that are not valid slices, or are empty."""
+    return I.stray_files(Inputs(spark, base_dir).table("slice_files"))
+
+
+def run_windows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Requested window of each refresh run."""
+    return I.run_windows(Inputs(spark, base_dir).table("landing_runs"))
+
+
+def _plan(inp: Inputs, start, end) -> DataFrame:
+    s, e = _window(start, end)
+    return I.refresh_plan(inp.universe, I.slice_manifest(inp.table("slice_files")), s, e)
+
+
+def refresh_plan(spark: SparkSession, base_dir: str, start=DEFAULT_REFRESH_START, end=DEFAULT_REFRESH_END) -> DataFrame:
+    """Range each universe code must fetch for the requested window."""
+    return _plan(Inputs(spark, base_dir), start, end)
+
+
+def pending_slices(spark: SparkSession, base_dir: str, start=DEFAULT_REFRESH_START, end=DEFAULT_REFRESH_END) -> DataFrame:
+    """Planned slices whose exact file does not exist yet."""
+    inp = Inputs(spark, base_dir)
+    return I.pending_slices(_plan(inp, start, end), I.slice_manifest(inp.table("slice_files")))
+
+
+def missing_codes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Universe codes with no stored slice."""
+    inp = Inputs(spark, base_dir)
+    return I.missing_codes(inp.universe, I.slice_manifest(inp.table("slice_files")))
+
+
+def extracted_rows(spark: SparkSession, base_dir: str, start=DEFAULT_REFRESH_START, end=DEFAULT_REFRESH_END) -> DataFrame:
+    """Rows a fetch of each pending slice returns, computed without landing files."""
+    inp = Inputs(spark, base_dir)
+    pending = I.pending_slices(_plan(inp, start, end), I.slice_manifest(inp.table("slice_files")))
+    return I.extract_slices(pending, inp.consolidated)
+
+
+# ---------------------------------------------------------------- audits
+
+
+def restated_quotes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Code-days whose landed versions disagree."""
+    return A.restated_quotes(Inputs(spark, base_dir).quote_rows)
+
+
+def duplicate_landings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Slices landed more than once, with the number of extra rows."""
+    return A.duplicate_landings(Inputs(spark, base_dir).quote_rows)
+
+
+def slice_code_mismatches(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Landed rows whose code differs from their file name's code."""
+    return A.slice_code_mismatches(Inputs(spark, base_dir).quote_rows)
+
+
+def instrument_activity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per code: first and last stored day and trading, halted, unlisted days."""
+    return A.instrument_activity(Inputs(spark, base_dir).consolidated)
+
+
+def coverage_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Market days missing inside each code's stored span."""
+    return A.coverage_gaps(Inputs(spark, base_dir).consolidated)
+
+
+def suspension_spells(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Runs of consecutive non-trading rows per code."""
+    return A.suspension_spells(Inputs(spark, base_dir).consolidated)
+
+
+def late_slices(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Slices landed after a slice of the same code that ends later."""
+    return A.late_slices(Inputs(spark, base_dir).quote_rows)
+
+
+def unloaded_slices(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Valid slice files whose rows never reached the loaded table."""
+    inp = Inputs(spark, base_dir)
+    return A.unloaded_slices(I.slice_manifest(inp.table("slice_files")), inp.quote_rows)
+
+
+def run_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per refresh run: slices, rows, codes and landing times."""
+    inp = Inputs(spark, base_dir)
+    return A.run_summary(inp.table("landing_runs"), inp.quote_rows)
+
+
+def run_plan_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each landed slice against the range the refresh rule should have planned."""
+    inp = Inputs(spark, base_dir)
+    runs = inp.table("landing_runs")
+    return A.run_plan_audit(runs, inp.quote_rows, I.run_windows(runs))

@@ -226,3 +226,343 @@ SELECT code, count(*) AS rows FROM consolidated
 WHERE code NOT IN (SELECT code FROM labelled WHERE sector_kind = 'industry')
 GROUP BY code"""
 )
+
+LIMIT_UP_ROWS_SQL = (
+    PREPARED_CTE
+    + """SELECT p.code, p.trade_date, i.sec_name, i.sector, p.close, p.limit_up_price
+FROM prepared p JOIN industry i ON p.code = i.code WHERE p.limit_flag = 1"""
+)
+
+BROKEN_LIMITS_SQL = (
+    PREPARED_CTE
+    + """SELECT code, trade_date, high, close, limit_up_price
+FROM prepared WHERE high = limit_up_price AND close < limit_up_price"""
+)
+
+LIMIT_UPS_PER_CODE_SQL = (
+    PREPARED_CTE + "SELECT code, count(*) AS limit_ups FROM prepared WHERE limit_flag = 1 GROUP BY code"
+)
+
+_SINGLES = """,
+singles AS (
+  SELECT code, min(trade_date) AS trade_date FROM prepared WHERE limit_flag = 1
+  GROUP BY code HAVING count(*) = 1
+)
+"""
+
+SINGLE_LIMIT_UPS_SQL = (
+    PREPARED_CTE
+    + _SINGLES
+    + "SELECT s.code, s.trade_date, i.sector FROM singles s JOIN industry i ON s.code = i.code"
+)
+
+# Runs of consecutive limit-up rows: the row number among all of a code's
+# rows minus the row number among its limit-up rows is constant in a run.
+_RUNS = """,
+numbered AS (
+  SELECT code, trade_date, coalesce(limit_flag = 1, false) AS is_limit,
+         row_number() OVER (PARTITION BY code ORDER BY trade_date) AS rn,
+         lead(trade_date) OVER (PARTITION BY code ORDER BY trade_date) AS next_date
+  FROM prepared
+),
+islands AS (
+  SELECT code, trade_date, next_date,
+         rn - row_number() OVER (PARTITION BY code ORDER BY trade_date) AS grp
+  FROM numbered WHERE is_limit
+),
+runs AS (
+  SELECT code, trade_date, next_date, grp,
+         min(trade_date) OVER (PARTITION BY code, grp) AS streak_start,
+         max(trade_date) OVER (PARTITION BY code, grp) AS streak_end,
+         CAST(count(*) OVER (PARTITION BY code, grp) AS INTEGER) AS streak_length,
+         CAST(row_number() OVER (PARTITION BY code, grp ORDER BY trade_date) AS INTEGER) AS height
+  FROM islands
+)
+"""
+
+STREAK_ROWS_SQL = (
+    PREPARED_CTE
+    + _RUNS
+    + "SELECT code, trade_date, streak_start, streak_length FROM runs WHERE streak_length >= 2"
+)
+
+LIMIT_UP_STREAKS_SQL = (
+    PREPARED_CTE
+    + _RUNS
+    + """SELECT code, streak_start, max(streak_end) AS streak_end, max(streak_length) AS streak_length,
+       max(CASE WHEN trade_date = streak_end THEN next_date END) AS broken_at
+FROM runs WHERE streak_length >= 2 GROUP BY code, grp, streak_start"""
+)
+
+STREAK_LADDER_SQL = (
+    PREPARED_CTE + _RUNS + "SELECT trade_date, height, count(*) AS codes FROM runs GROUP BY trade_date, height"
+)
+
+DAILY_LIMIT_SUMMARY_SQL = (
+    PREPARED_CTE
+    + """, daily AS (
+  SELECT trade_date, count(*) FILTER (WHERE limit_flag = 1) AS limit_ups,
+         count(*) FILTER (WHERE high = limit_up_price AND close < limit_up_price) AS broken
+  FROM prepared GROUP BY trade_date
+)
+SELECT trade_date, limit_ups, broken,
+       CASE WHEN limit_ups + broken > 0 THEN limit_ups / (limit_ups + broken) END AS hold_ratio
+FROM daily"""
+)
+
+LIMIT_UPS_PER_INDUSTRY_SQL = (
+    PREPARED_CTE
+    + """SELECT i.sector, count(*) AS limit_up_days
+FROM prepared p JOIN industry i ON p.code = i.code WHERE p.limit_flag = 1 GROUP BY i.sector"""
+)
+
+SINGLE_LIMIT_UPS_PER_INDUSTRY_SQL = (
+    PREPARED_CTE
+    + _SINGLES
+    + "SELECT i.sector, count(*) AS single_days FROM singles s JOIN industry i ON s.code = i.code GROUP BY i.sector"
+)
+
+STREAK_DAYS_PER_INDUSTRY_SQL = (
+    PREPARED_CTE
+    + _RUNS
+    + """SELECT i.sector, count(*) AS streak_days
+FROM runs r JOIN industry i ON r.code = i.code WHERE r.streak_length >= 2 GROUP BY i.sector"""
+)
+
+LIMIT_UP_REPORT_SQL = (
+    PREPARED_CTE
+    + _SINGLES
+    + _RUNS.replace(",\nnumbered", ", numbered", 1)
+    + """, per_day AS (
+  SELECT p.code, p.trade_date,
+         p.code IN (SELECT code FROM singles) AS is_single,
+         EXISTS (SELECT 1 FROM runs r WHERE r.code = p.code AND r.trade_date = p.trade_date
+                 AND r.streak_length >= 2) AS in_streak
+  FROM prepared p WHERE p.limit_flag = 1
+)
+SELECT i.sector, count(*) AS limit_up_days, count(*) FILTER (WHERE is_single) AS single_days,
+       count(*) FILTER (WHERE in_streak) AS streak_days
+FROM per_day d JOIN industry i ON d.code = i.code GROUP BY i.sector"""
+)
+
+_DATE_RE = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
+
+LISTING_CTE = rf"""
+listing AS (
+  SELECT path, size_bytes, modified_at, regexp_extract(path, '[^/]*$') AS name FROM slice_files
+),
+listing_parts AS (
+  SELECT *,
+         regexp_full_match(name, '[0-9]{{6}}\.[A-Z]{{2}}_[0-9]{{8}}_[0-9]{{8}}\.csv') AS compact,
+         regexp_full_match(name, '[0-9]{{6}}\.[A-Z]{{2}}_{_DATE_RE}_{_DATE_RE}\.csv') AS dashed,
+         split_part(name, '_', 1) AS file_code, split_part(name, '_', 2) AS s_text,
+         replace(split_part(name, '_', 3), '.csv', '') AS e_text
+  FROM listing
+),
+listing_dated AS (
+  SELECT *,
+         CAST(CASE WHEN compact THEN try_strptime(s_text, '%Y%m%d') WHEN dashed THEN try_strptime(s_text, '%Y-%m-%d') END AS DATE) AS start_date,
+         CAST(CASE WHEN compact THEN try_strptime(e_text, '%Y%m%d') WHEN dashed THEN try_strptime(e_text, '%Y-%m-%d') END AS DATE) AS end_date
+  FROM listing_parts
+),
+manifest AS (
+  SELECT path, file_code AS code, start_date, end_date, modified_at, size_bytes
+  FROM listing_dated
+  WHERE (compact OR dashed) AND start_date IS NOT NULL AND end_date IS NOT NULL AND start_date <= end_date
+)"""
+
+SLICE_MANIFEST_SQL = "WITH " + LISTING_CTE + "\nSELECT path, code, start_date, end_date, modified_at FROM manifest"
+
+STRAY_FILES_SQL = (
+    "WITH "
+    + LISTING_CTE
+    + """
+SELECT l.path, l.size_bytes, CASE WHEN m.path IS NULL THEN 'bad_name' ELSE 'empty' END AS reason
+FROM listing l LEFT JOIN manifest m ON l.path = m.path
+WHERE m.path IS NULL OR l.size_bytes = 0"""
+)
+
+
+def _parse_arg(col: str) -> str:
+    return (
+        f"CAST(CASE WHEN regexp_full_match({col}, '[0-9]{{8}}') THEN try_strptime({col}, '%Y%m%d') "
+        f"WHEN regexp_full_match({col}, '{_DATE_RE}') THEN try_strptime({col}, '%Y-%m-%d') END AS DATE)"
+    )
+
+
+RUN_WINDOWS_SQL = f"""
+WITH parsed AS (
+  SELECT run_id, start_arg, end_arg, {_parse_arg('start_arg')} AS s_p, {_parse_arg('end_arg')} AS e_p,
+         CAST(timezone('UTC', started_at) AS DATE) AS started_day
+  FROM landing_runs
+), ends AS (
+  SELECT *, CASE WHEN end_arg IS NULL THEN started_day ELSE e_p END AS end_date FROM parsed
+)
+SELECT run_id,
+       CASE WHEN start_arg IS NULL THEN CAST(end_date - INTERVAL 30 DAY AS DATE) ELSE s_p END AS start_date,
+       end_date,
+       (start_arg IS NULL OR s_p IS NOT NULL) AND (end_arg IS NULL OR e_p IS NOT NULL) AS valid
+FROM ends
+"""
+
+_PLAN_CTE = (
+    "WITH "
+    + LISTING_CTE
+    + ","
+    + LABELLED_CTE
+    + """,
+universe AS (SELECT DISTINCT code FROM labelled WHERE sector_kind = 'board'),
+last_end AS (SELECT upper(code) AS code, max(end_date) AS last_end FROM manifest GROUP BY 1),
+plan AS (
+  SELECT u.code,
+         CASE WHEN l.last_end IS NULL THEN DATE '2024-12-01' ELSE least(l.last_end, DATE '2024-12-01') END AS plan_start,
+         CASE WHEN l.last_end IS NULL THEN DATE '2024-12-31' ELSE greatest(l.last_end, DATE '2024-12-31') END AS plan_end,
+         l.last_end
+  FROM universe u LEFT JOIN last_end l ON u.code = l.code
+),
+pending AS (
+  SELECT code, plan_start, plan_end FROM plan p
+  WHERE NOT EXISTS (SELECT 1 FROM manifest m WHERE upper(m.code) = p.code
+                    AND m.start_date = p.plan_start AND m.end_date = p.plan_end)
+)"""
+)
+
+REFRESH_PLAN_SQL = _PLAN_CTE + "\nSELECT code, plan_start, plan_end, last_end FROM plan"
+
+PENDING_SLICES_SQL = _PLAN_CTE + "\nSELECT * FROM pending"
+
+MISSING_CODES_SQL = _PLAN_CTE + "\nSELECT code FROM universe WHERE code NOT IN (SELECT upper(code) FROM manifest)"
+
+EXTRACTED_ROWS_SQL = (
+    _PLAN_CTE
+    + ","
+    + CONSOLIDATED_CTE
+    + """
+SELECT p.code, p.plan_start, p.plan_end, c.trade_date, c.amt, c.chg, c.high, c.low, c.close,
+       c.trade_status, c.limit_up_price, c.limit_flag
+FROM pending p JOIN consolidated c ON p.code = c.code
+WHERE c.trade_date BETWEEN p.plan_start AND p.plan_end"""
+)
+
+RESTATED_QUOTES_SQL = f"""
+WITH rows AS (
+  SELECT {_norm('code')} AS code, trade_date, {_nan('amt')} AS amt, {_nan('chg')} AS chg, {_nan('high')} AS high,
+         {_nan('low')} AS low, {_nan('close')} AS close, trade_status, {_nan('limit_up_price')} AS limit_up_price,
+         {_nan('limit_flag')} AS limit_flag, source_path
+  FROM quote_rows WHERE trade_date IS NOT NULL
+), versions AS (
+  SELECT code, trade_date, count(*) AS versions FROM (
+    SELECT DISTINCT code, trade_date, amt, chg, high, low, close, trade_status, limit_up_price, limit_flag FROM rows
+  ) GROUP BY code, trade_date
+), stats AS (
+  SELECT code, trade_date, count(DISTINCT source_path) AS slices, min(amt) AS min_amt, max(amt) AS max_amt
+  FROM rows GROUP BY code, trade_date
+)
+SELECT v.code, v.trade_date, v.versions, s.slices, s.min_amt, s.max_amt
+FROM versions v JOIN stats s ON v.code = s.code AND v.trade_date = s.trade_date
+WHERE v.versions >= 2
+"""
+
+DUPLICATE_LANDINGS_SQL = """
+SELECT source_path, sum(n - 1) AS duplicated_rows
+FROM (SELECT *, count(*) AS n FROM quote_rows GROUP BY ALL)
+WHERE n >= 2 GROUP BY source_path
+"""
+
+SLICE_CODE_MISMATCHES_SQL = """
+SELECT source_path, code, file_code, trade_date FROM (
+  SELECT *, split_part(regexp_extract(source_path, '[^/]*$'), '_', 1) AS file_code FROM quote_rows
+) WHERE code IS DISTINCT FROM file_code
+"""
+
+INSTRUMENT_ACTIVITY_SQL = (
+    "WITH "
+    + CONSOLIDATED_CTE
+    + """
+SELECT code, min(trade_date) FILTER (WHERE trade_status IS NOT NULL) AS first_day,
+       max(trade_date) FILTER (WHERE trade_status IS NOT NULL) AS last_day,
+       count(*) FILTER (WHERE trade_status = '交易') AS trading_days,
+       count(*) FILTER (WHERE trade_status IS NOT NULL AND trade_status <> '交易') AS halted_days,
+       count(*) FILTER (WHERE trade_status IS NULL) AS unlisted_days
+FROM consolidated GROUP BY code"""
+)
+
+# Brute force: every market day inside each code's span, minus stored days.
+COVERAGE_GAPS_SQL = (
+    "WITH "
+    + CONSOLIDATED_CTE
+    + """,
+market_days AS (SELECT DISTINCT trade_date FROM consolidated WHERE trade_status = '交易'),
+spans AS (SELECT code, min(trade_date) AS lo, max(trade_date) AS hi FROM consolidated GROUP BY code)
+SELECT s.code, m.trade_date FROM spans s JOIN market_days m ON m.trade_date BETWEEN s.lo AND s.hi
+WHERE NOT EXISTS (SELECT 1 FROM consolidated c WHERE c.code = s.code AND c.trade_date = m.trade_date)"""
+)
+
+SUSPENSION_SPELLS_SQL = (
+    "WITH "
+    + CONSOLIDATED_CTE
+    + """,
+known AS (
+  SELECT code, trade_date, trade_status, trade_status = '交易' AS trading,
+         row_number() OVER (PARTITION BY code ORDER BY trade_date) AS rn
+  FROM consolidated WHERE trade_status IS NOT NULL
+),
+halted AS (
+  SELECT *, rn - row_number() OVER (PARTITION BY code ORDER BY trade_date) AS grp FROM known WHERE NOT trading
+)
+SELECT code, min(trade_date) AS spell_start, max(trade_date) AS spell_end, CAST(count(*) AS INTEGER) AS days,
+       arg_min(trade_status, trade_date) AS status
+FROM halted GROUP BY code, grp"""
+)
+
+_SLICES = f"""
+slices AS (
+  SELECT source_path, split_part(regexp_extract(source_path, '[^/]*$'), '_', 1) AS code,
+         {_day("regexp_extract(source_path, '" + _SLICE_RANGE + "', 2)")} AS slice_end,
+         max(loaded_at) AS loaded_at
+  FROM quote_rows GROUP BY source_path
+)"""
+
+# Brute force: compare every pair of slices of a code.
+LATE_SLICES_SQL = (
+    "WITH "
+    + _SLICES
+    + """
+SELECT s.source_path, s.code, s.slice_end, s.loaded_at FROM slices s
+WHERE EXISTS (SELECT 1 FROM slices o WHERE o.code = s.code AND o.slice_end > s.slice_end AND o.loaded_at < s.loaded_at)"""
+)
+
+UNLOADED_SLICES_SQL = (
+    "WITH "
+    + LISTING_CTE
+    + """
+SELECT path, code, start_date, end_date, size_bytes FROM manifest
+WHERE path NOT IN (SELECT source_path FROM quote_rows)"""
+)
+
+RUN_SUMMARY_SQL = f"""
+WITH landed AS (
+  SELECT run_id, count(DISTINCT source_path) AS slices, count(*) AS rows, count(DISTINCT {_norm('code')}) AS codes,
+         min(loaded_at) AS first_loaded, max(loaded_at) AS last_loaded
+  FROM quote_rows GROUP BY run_id
+)
+SELECT r.run_id, r.status, coalesce(l.slices, 0) AS slices, coalesce(l.rows, 0) AS rows,
+       coalesce(l.codes, 0) AS codes, l.first_loaded, l.last_loaded
+FROM landing_runs r LEFT JOIN landed l ON r.run_id = l.run_id
+"""
+
+QUOTE_SNAPSHOT_MISMATCH_SQL = (
+    "WITH "
+    + CONSOLIDATED_CTE
+    + f""",
+polls AS (
+  SELECT {_norm('code')} AS code, CAST(timezone('UTC', snap_ts) AS DATE) AS day, chg, trade_status,
+         row_number() OVER (PARTITION BY {_norm('code')}, CAST(timezone('UTC', snap_ts) AS DATE)
+                            ORDER BY snap_ts DESC, snap_id DESC) AS rn
+  FROM snapshots
+)
+SELECT p.code, p.day AS trade_date, p.chg AS snap_chg, c.chg AS quote_chg,
+       p.trade_status AS snap_status, c.trade_status AS quote_status
+FROM polls p JOIN consolidated c ON p.code = c.code AND p.day = c.trade_date
+WHERE p.rn = 1 AND (p.chg IS DISTINCT FROM c.chg OR p.trade_status IS DISTINCT FROM c.trade_status)"""
+)
