@@ -21,8 +21,9 @@ from tickwise.operators import ingest as I
 from tickwise.operators import limits as L
 from tickwise.operators import membership as M
 from tickwise.operators import prepare as P
+from tickwise.operators import reports as R
+from tickwise.plans import jobs as J
 from tickwise.plans.inputs import DEFAULT_END, DEFAULT_START, Inputs
-from tickwise.plans.jobs import consolidate_job
 from tickwise.session import job_dir
 
 # Industry shown by the single-industry report when none is named.
@@ -141,12 +142,6 @@ def quote_snapshot_mismatch(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- membership
 
 
-def build_membership(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Labelled membership rows computed in the plan, without storing them."""
-    inp = Inputs(spark, base_dir)
-    return M.build_membership(inp.constituents, inp.sector_labels)
-
-
 def special_treatment_codes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Industry codes the special-treatment rule removes, with why."""
     inp = Inputs(spark, base_dir)
@@ -234,7 +229,7 @@ def streak_days_per_industry(spark: SparkSession, base_dir: str, start=DEFAULT_S
 
 def consolidate_quotes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Consolidate and store the quote table; return the stored rows."""
-    return consolidate_job(spark, base_dir, job_dir(spark, "consolidate_quotes", base_dir))
+    return J.consolidate_job(spark, base_dir, job_dir(spark, "consolidate_quotes", base_dir))
 
 
 # ---------------------------------------------------------------- landing folder and refresh
@@ -343,3 +338,117 @@ def run_plan_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     inp = Inputs(spark, base_dir)
     runs = inp.table("landing_runs")
     return A.run_plan_audit(runs, inp.quote_rows, I.run_windows(runs))
+
+
+# ---------------------------------------------------------------- reports
+
+# Window of the per-instrument interchange export when none is given.
+DEFAULT_EXPORT_START = dt.date(2023, 1, 3)
+DEFAULT_EXPORT_END = dt.date(2024, 12, 31)
+
+
+def _report_rows(inp: Inputs, start, end) -> DataFrame:
+    s, e = _window(start, end)
+    scopes = R.scope_pairs(inp.allowed, inp.index_members, inp.industry)
+    return R.breadth_report(inp.prepared(s, e), scopes)
+
+
+def breadth_report(spark: SparkSession, base_dir: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+    """Run the breadth report job: one table of every scope plus its CSV files."""
+    s, e = _window(start, end)
+    out = job_dir(spark, "breadth_report", base_dir)
+    return J.breadth_report_job(Inputs(spark, base_dir), s, e, out)
+
+
+def limit_up_report(spark: SparkSession, base_dir: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+    """Run the limit-up report job: per-industry counts plus its CSV files."""
+    s, e = _window(start, end)
+    out = job_dir(spark, "limit_up_report", base_dir)
+    return J.limit_up_report_job(Inputs(spark, base_dir), s, e, out)
+
+
+def breadth_series(spark: SparkSession, base_dir: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+    """Long breadth series of every scope, for charting."""
+    return R.breadth_series(_report_rows(Inputs(spark, base_dir), start, end))
+
+
+def series_summary(spark: SparkSession, base_dir: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+    """Mean, maximum and minimum of each breadth series with their days."""
+    return R.series_summary(R.breadth_series(_report_rows(Inputs(spark, base_dir), start, end)))
+
+
+def turnover_share(spark: SparkSession, base_dir: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+    """Industry totals with each industry's share of turnover."""
+    return R.turnover_share(industry_totals(spark, base_dir, start, end))
+
+
+def industry_breadth_share(spark: SparkSession, base_dir: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+    """Per industry and day, the share of trading members that rose."""
+    return R.breadth_share(industry_breadth(spark, base_dir, start, end))
+
+
+def quotes_preview(spark: SparkSession, base_dir: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+    """The first five prepared rows in code and date order."""
+    s, e = _window(start, end)
+    return R.quotes_preview(Inputs(spark, base_dir).prepared(s, e))
+
+
+# ---------------------------------------------------------------- stored membership and exports
+
+
+def build_membership(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Build and store the membership tables (one per kind); return all rows."""
+    return J.build_membership_job(Inputs(spark, base_dir), job_dir(spark, "build_membership", base_dir))
+
+
+def cached_membership(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The stored membership, built and stored only when it does not exist."""
+    path = job_dir(spark, "cached_membership", base_dir) + "/membership"
+    return J.cached_membership_job(Inputs(spark, base_dir), path)
+
+
+def export_quotes_csv(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Export consolidated quotes as header CSV; return them read back."""
+    path = job_dir(spark, "quotes_csv", base_dir) + "/quotes"
+    return J.export_quotes_csv_job(Inputs(spark, base_dir), path)
+
+
+def read_quotes_csv(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Read the exported quote CSV strictly, exporting it first if absent."""
+    path = job_dir(spark, "quotes_csv", base_dir) + "/quotes"
+    return J.read_quotes_csv_job(Inputs(spark, base_dir), path)
+
+
+def export_instrument_slices(
+    spark: SparkSession, base_dir: str, start=DEFAULT_EXPORT_START, end=DEFAULT_EXPORT_END
+) -> DataFrame:
+    """Write one folder per code and range; return the rows read back."""
+    s, e = _window(start, end)
+    folder = job_dir(spark, "instrument_slices", base_dir, str(s), str(e))
+    return J.export_instrument_slices_job(Inputs(spark, base_dir), s, e, folder)
+
+
+def append_quotes_sql(spark: SparkSession, base_dir: str, url: str | None = None, table: str = "quotes") -> DataFrame:
+    """Append consolidated quotes of the universe to a SQL table.
+
+    Without a ``url`` the rows go to an embedded Derby database in the job
+    folder, which only the process running Spark can see; pass the URL of a
+    shared database on a cluster.
+    """
+    folder = job_dir(spark, "append_quotes_sql", base_dir)
+    target = url or f"jdbc:derby:{folder}/quotes_db;create=true"
+    return J.append_quotes_sql_job(Inputs(spark, base_dir), target, table, f"{folder}/_staged")
+
+
+def extract_slices(spark: SparkSession, base_dir: str, start=DEFAULT_REFRESH_START, end=DEFAULT_REFRESH_END) -> DataFrame:
+    """Land each pending slice as a named file; return the landed rows."""
+    s, e = _window(start, end)
+    landing = job_dir(spark, "extract_slices", base_dir, str(s), str(e)) + "/landing"
+    return J.extract_slices_job(Inputs(spark, base_dir), s, e, landing)
+
+
+def refresh_quotes(spark: SparkSession, base_dir: str, start=DEFAULT_REFRESH_START, end=DEFAULT_REFRESH_END) -> DataFrame:
+    """Run a whole refresh and return the rebuilt consolidated table."""
+    s, e = _window(start, end)
+    out = job_dir(spark, "refresh_quotes", base_dir, str(s), str(e))
+    return J.refresh_job(Inputs(spark, base_dir), s, e, out)

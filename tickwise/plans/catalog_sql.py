@@ -202,9 +202,12 @@ FROM final WHERE rn = 1 AND trade_status = '交易'"""
 BUILD_MEMBERSHIP_SQL = (
     "WITH "
     + LABELLED_CTE
-    + """
-SELECT code, arg_max(sec_name, as_of) AS sec_name, any_value(sector_name) AS sector, any_value(sector_kind) AS kind
-FROM labelled GROUP BY code, sector_id"""
+    + """,
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY code, sector_id ORDER BY as_of DESC, sec_name DESC NULLS LAST) AS rn
+  FROM labelled
+)
+SELECT code, sec_name, sector_name AS sector, sector_kind AS kind FROM ranked WHERE rn = 1"""
 )
 
 SPECIAL_TREATMENT_CODES_SQL = (
@@ -332,7 +335,7 @@ FROM runs r JOIN industry i ON r.code = i.code WHERE r.streak_length >= 2 GROUP
 LIMIT_UP_REPORT_SQL = (
     PREPARED_CTE
     + _SINGLES
-    + _RUNS.replace(",\nnumbered", ", numbered", 1)
+    + _RUNS
     + """, per_day AS (
   SELECT p.code, p.trade_date,
          p.code IN (SELECT code FROM singles) AS is_single,
@@ -566,3 +569,81 @@ SELECT p.code, p.day AS trade_date, p.chg AS snap_chg, c.chg AS quote_chg,
 FROM polls p JOIN consolidated c ON p.code = c.code AND p.day = c.trade_date
 WHERE p.rn = 1 AND (p.chg IS DISTINCT FROM c.chg OR p.trade_status IS DISTINCT FROM c.trade_status)"""
 )
+
+BREADTH_REPORT_SQL = (
+    PREPARED_CTE
+    + f""", scopes AS (
+  SELECT code, 'market' AS scope FROM allowed
+  UNION ALL SELECT DISTINCT code, 'index' FROM labelled WHERE sector_kind = 'index'
+  UNION ALL SELECT code, sector FROM industry
+)
+SELECT s.scope, t.trade_date, {_BREADTH}
+FROM trading t JOIN scopes s ON t.code = s.code
+GROUP BY s.scope, t.trade_date"""
+)
+
+_REPORT_AS_CTE = "WITH report AS (\n" + BREADTH_REPORT_SQL + "\n)"
+
+BREADTH_SERIES_SQL = (
+    _REPORT_AS_CTE
+    + """
+SELECT scope, trade_date, 'up' AS metric, CAST(up AS DOUBLE) AS value FROM report
+UNION ALL SELECT scope, trade_date, 'down', CAST(down AS DOUBLE) FROM report
+UNION ALL SELECT scope, trade_date, 'flat', CAST(flat AS DOUBLE) FROM report
+UNION ALL SELECT scope, trade_date, 'amount', CAST(amount AS DOUBLE) FROM report"""
+)
+
+SERIES_SUMMARY_SQL = (
+    "WITH series AS (\n"
+    + BREADTH_SERIES_SQL
+    + """
+), ranked AS (
+  SELECT *, first_value(trade_date) OVER (PARTITION BY scope, metric ORDER BY value DESC, trade_date) AS max_day,
+         first_value(trade_date) OVER (PARTITION BY scope, metric ORDER BY value, trade_date) AS min_day
+  FROM series
+)
+SELECT scope, metric, avg(value) AS mean, max(value) AS max_value, any_value(max_day) AS max_day,
+       min(value) AS min_value, any_value(min_day) AS min_day
+FROM ranked GROUP BY scope, metric"""
+)
+
+TURNOVER_SHARE_SQL = (
+    "WITH totals AS (\n"
+    + INDUSTRY_TOTALS_SQL
+    + """
+)
+SELECT sector, up, down, flat, amount,
+       CASE WHEN sum(amount) OVER () <> 0 THEN amount / sum(amount) OVER () END AS share
+FROM totals"""
+)
+
+INDUSTRY_BREADTH_SHARE_SQL = (
+    "WITH daily AS (\n"
+    + INDUSTRY_BREADTH_SQL
+    + """
+)
+SELECT sector, trade_date, CASE WHEN up + down + flat > 0 THEN up / (up + down + flat) END AS up_share,
+       up - down AS net
+FROM daily"""
+)
+
+QUOTES_PREVIEW_SQL = PREPARED_QUOTES_SQL + "\nORDER BY code, trade_date LIMIT 5"
+
+EXPORT_INSTRUMENT_SLICES_SQL = (
+    "WITH "
+    + CONSOLIDATED_CTE
+    + """
+SELECT code, DATE '2023-01-03' AS start_date, DATE '2024-12-31' AS end_date, trade_date, amt, chg, high, low,
+       close, trade_status, limit_up_price, limit_flag
+FROM consolidated WHERE trade_date BETWEEN DATE '2023-01-03' AND DATE '2024-12-31'"""
+)
+
+APPEND_QUOTES_SQL_SQL = (
+    "WITH "
+    + CONSOLIDATED_CTE
+    + ","
+    + LABELLED_CTE
+    + """
+SELECT code, trade_date, amt, chg, high, low, close, trade_status, limit_up_price, limit_flag
+FROM consolidated WHERE code IN (SELECT code FROM labelled WHERE sector_kind = 'board')"""
+)

@@ -1,20 +1,51 @@
-"""Jobs that write: consolidation, membership store and report outputs.
+"""Jobs that write: consolidation, reports, exports, membership and refresh.
 
 A job reads landed tables, writes its outputs under a folder it is given,
 and returns its main result read back from storage, so what it returns is
-exactly what it stored.  Outputs are overwritten, never appended, so a rerun
-after a failure leaves the same files as a clean run.
+exactly what it stored.  Outputs are overwritten, never appended (except the
+JDBC append, which is an append by definition), so a rerun after a failure
+leaves the same files as a clean run.  Intermediate results that several
+outputs share are written once to the job folder and read back, which cuts
+the lineage a lost executor would otherwise replay.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tickwise.operators import breadth as B
 from tickwise.operators import consolidate as C
+from tickwise.operators import ingest as I
+from tickwise.operators import limits as L
+from tickwise.operators import membership as M
+from tickwise.operators import reports as R
+from tickwise.plans.inputs import Inputs
+from tickwise.schemas import CONSOLIDATED_COLUMNS, QUOTE_ROWS
+from tickwise.sources import csv as CSV
+from tickwise.sources import jdbc as JDBC
+from tickwise.sources import membership_store as MS
+from tickwise.sources import slices as SL
 from tickwise.sources.quotes_store import read_quotes_table, write_quotes_table
 from tickwise.sources.tables import read_table
 
 
+def materialise(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as Parquet at ``path`` and return the stored copy."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def window_folder(out_dir: str, start: dt.date, end: dt.date) -> str:
+    return f"{out_dir}/{start:%Y%m%d}_{end:%Y%m%d}"
+
+
+# ---------------------------------------------------------------- consolidation
+
+
 def consolidate_job(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
     """Consolidate all landed rows of ``base_dir`` into ``out_dir``.
 
@@ -26,3 +57,192 @@ def consolidate_job(spark: SparkSession, base_dir: str, out_dir: str) -> DataFra
     C.quarantined_rows(rows).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
     write_quotes_table(C.consolidate(rows), f"{out_dir}/quotes")
     return read_quotes_table(spark, f"{out_dir}/quotes")
+
+
+# ---------------------------------------------------------------- reports
+
+
+def limit_up_report_job(inp: Inputs, start: dt.date, end: dt.date, out_dir: str) -> DataFrame:
+    """Per-industry limit-up counts, with the row tables behind them saved as CSV.
+
+    Saves ``limit_up_rows``, ``single_limit_ups``, ``streak_rows`` and
+    ``per_industry`` under the window's folder and returns the last.
+    """
+    folder = window_folder(out_dir, start, end)
+    prepared = materialise(inp.prepared(start, end), f"{folder}/_prepared")
+    industry = materialise(inp.industry, f"{folder}/_industry")
+    runs = materialise(L.limit_runs(prepared), f"{folder}/_runs")
+    CSV.write_csv(L.limit_up_rows(prepared, industry), f"{folder}/limit_up_rows")
+    CSV.write_csv(L.single_limit_ups(prepared, industry), f"{folder}/single_limit_ups")
+    CSV.write_csv(L.streak_rows(runs), f"{folder}/streak_rows")
+    counts = materialise(L.limit_counts_per_industry(runs, industry), f"{folder}/_per_industry")
+    CSV.write_csv(counts.orderBy("sector"), f"{folder}/per_industry", single_file=True)
+    return counts
+
+
+def breadth_report_job(inp: Inputs, start: dt.date, end: dt.date, out_dir: str) -> DataFrame:
+    """Market, index and per-industry breadth in one table, plus the report files.
+
+    Saves under the window's folder, replacing earlier outputs of the same
+    window: market, index and industry breadth, industry totals and the
+    per-industry limit-up counts, each as a header CSV.  Returns the report
+    rows (scope, trade_date, up, down, flat, amount).
+    """
+    folder = window_folder(out_dir, start, end)
+    prepared = materialise(inp.prepared(start, end), f"{folder}/_prepared")
+    industry = materialise(inp.industry, f"{folder}/_industry")
+    scopes = R.scope_pairs(inp.allowed, inp.index_members, industry)
+    report = materialise(R.breadth_report(prepared, scopes), f"{folder}/_breadth")
+    market = report.filter(F.col("scope") == R.MARKET_SCOPE).drop("scope")
+    CSV.write_csv(market.orderBy("trade_date"), f"{folder}/market_breadth", single_file=True)
+    index = report.filter(F.col("scope") == R.INDEX_SCOPE).drop("scope")
+    CSV.write_csv(
+        index.withColumn("label", F.lit(B.INDEX_LABEL)).orderBy("trade_date"),
+        f"{folder}/index_breadth",
+        single_file=True,
+    )
+    sectors = report.filter(~F.col("scope").isin(R.MARKET_SCOPE, R.INDEX_SCOPE))
+    CSV.write_csv(
+        sectors.withColumnRenamed("scope", "sector").orderBy("sector", "trade_date"),
+        f"{folder}/industry_breadth",
+        single_file=True,
+    )
+    CSV.write_csv(
+        B.sector_totals(prepared, industry).orderBy("sector"), f"{folder}/industry_totals", single_file=True
+    )
+    counts = L.limit_counts_per_industry(L.limit_runs(prepared), industry)
+    CSV.write_csv(counts.orderBy("sector"), f"{folder}/limit_counts_per_industry", single_file=True)
+    return report
+
+
+# ---------------------------------------------------------------- membership
+
+
+def build_membership_job(inp: Inputs, out_dir: str) -> DataFrame:
+    """Store the labelled membership and one table per kind; return it."""
+    MS.write_membership_tables(M.build_membership(inp.constituents, inp.sector_labels), out_dir)
+    return inp.spark.read.parquet(f"{out_dir}/all")
+
+
+def cached_membership_job(inp: Inputs, path: str) -> DataFrame:
+    """The stored membership at ``path``, built and stored only when absent."""
+    return MS.store_once(inp.spark, M.build_membership(inp.constituents, inp.sector_labels), path)
+
+
+# ---------------------------------------------------------------- exports
+
+
+def export_quotes_csv_job(inp: Inputs, path: str) -> DataFrame:
+    """Write the consolidated quotes as header CSV and read them back strictly."""
+    CSV.write_quotes_csv(inp.consolidated, path)
+    return CSV.read_quotes_csv(inp.spark, path)
+
+
+def read_quotes_csv_job(inp: Inputs, path: str) -> DataFrame:
+    """Read the quote CSV at ``path``, exporting it first only when absent."""
+    try:
+        return CSV.read_quotes_csv(inp.spark, path)
+    except CSV.MissingLocation:
+        return export_quotes_csv_job(inp, path)
+
+
+def export_instrument_slices_job(inp: Inputs, start: dt.date, end: dt.date, folder: str) -> DataFrame:
+    """Write consolidated rows of [start, end] as one folder per code and range."""
+    rows = inp.consolidated.filter(F.col("trade_date").between(F.lit(start), F.lit(end)))
+    rows = rows.select(
+        *[c for c in SL.SLICE_COLUMNS], F.lit(start).alias("start_date"), F.lit(end).alias("end_date")
+    )
+    SL.write_instrument_slices(rows, folder)
+    back = SL.read_instrument_slices(inp.spark, folder)
+    return back.select(
+        "code", "start_date", "end_date", *[c for c in SL.SLICE_COLUMNS if c != "code"]
+    )
+
+
+def append_quotes_sql_job(
+    inp: Inputs,
+    url: str,
+    table: str,
+    staging: str,
+    codes: DataFrame | None = None,
+    num_partitions: int = 8,
+) -> DataFrame:
+    """Append consolidated quotes of ``codes`` (default: the universe) to a SQL table.
+
+    The rows are staged as Parquet first, so the returned rows are exactly
+    the rows this run appended.
+    """
+    code_set = codes if codes is not None else inp.universe
+    rows = inp.consolidated.join(code_set.select("code"), "code", "left_semi").select(
+        *[c for c in CONSOLIDATED_COLUMNS if c != "source_path"]
+    )
+    staged = materialise(rows, staging)
+    JDBC.append_rows(staged, url, table, num_partitions=num_partitions)
+    return staged
+
+
+# ---------------------------------------------------------------- refresh
+
+
+def extract_slices_job(inp: Inputs, start: dt.date, end: dt.date, landing: str) -> DataFrame:
+    """Cut each pending slice out of the consolidated feed and land it as a named file.
+
+    Returns the landed rows read back from the files.
+    """
+    manifest = I.slice_manifest(inp.table("slice_files"))
+    pending = I.pending_slices(I.refresh_plan(inp.universe, manifest, start, end), manifest)
+    rows = I.extract_slices(pending, inp.consolidated)
+    SL.land_slice_files(rows, landing).write.format("noop").mode("overwrite").save()
+    back = SL.read_slice_files(inp.spark, landing)
+    return back.select(
+        "code",
+        "plan_start",
+        "plan_end",
+        "trade_date",
+        "amt",
+        "chg",
+        "high",
+        "low",
+        "close",
+        "trade_status",
+        "limit_up_price",
+        "limit_flag",
+    )
+
+
+def refresh_job(inp: Inputs, start: dt.date, end: dt.date, out_dir: str) -> DataFrame:
+    """A whole refresh: plan, skip stored slices, fetch, land, rebuild.
+
+    The feed is the consolidated quote table of ``inp``.  Slices are landed
+    under ``out_dir/landing/run_<id>``, where ``<id>`` follows the largest
+    known run id; slices landed by an earlier refresh into ``out_dir`` count
+    as stored, so a rerun fetches nothing new.  The rebuilt consolidated
+    table, over the landed rows and every new slice, is written to
+    ``out_dir/quotes`` and returned.
+    """
+    spark = inp.spark
+    landing = f"{out_dir}/landing"
+    listing = inp.table("slice_files")
+    try:
+        listing = listing.unionByName(SL.list_files(spark, landing, "*.csv"))
+    except AnalysisException:
+        pass  # first refresh into this folder: nothing landed yet
+    manifest = I.slice_manifest(listing)
+    pending = I.pending_slices(I.refresh_plan(inp.universe, manifest, start, end), manifest)
+    next_run = inp.table("landing_runs").agg(F.max("run_id")).first()[0]
+    run_id = (next_run or 0) + 1
+    rows = I.extract_slices(pending, inp.consolidated)
+    SL.land_slice_files(rows, f"{landing}/run_{run_id}").write.format("noop").mode("overwrite").save()
+    landed = SL.read_slice_files(spark, landing)
+    new_rows = landed.select(
+        "code",
+        "trade_date",
+        *[F.col(c) if c != "limit_flag" else F.col(c).cast("double").alias(c) for c in
+          ["amt", "chg", "high", "low", "close", "trade_status", "limit_up_price", "limit_flag"]],
+        F.concat(F.lit("landing/"), F.regexp_extract("source_path", r"(run_[0-9]+/[^/]+)$", 1)).alias("source_path"),
+        F.regexp_extract("source_path", r"run_([0-9]+)/[^/]+$", 1).cast("long").alias("run_id"),
+        "loaded_at",
+    ).select(*[f.name for f in QUOTE_ROWS.fields])
+    all_rows = inp.quote_rows.unionByName(new_rows)
+    write_quotes_table(C.consolidate(all_rows), f"{out_dir}/quotes")
+    return read_quotes_table(spark, f"{out_dir}/quotes")
