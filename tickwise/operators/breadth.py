@@ -132,6 +132,18 @@ def snapshot_breadth(snapshots: DataFrame, codes: DataFrame, day: dt.date) -> Da
 
 
 def daily_snapshot_breadth(final_polls: DataFrame) -> DataFrame:
-    """Breadth and volume per day from final polls, every code included."""
-    rows = final_polls.filter(F.col("trade_status") == TRADING)
-    return rows.groupBy(F.col("day").alias("snap_date")).agg(*snapshot_measures())
+    """Breadth and volume per day from final polls of every code.
+
+    Every day with a poll has a row; polls of non-trading codes count in
+    nothing, so such a day shows zeros.
+    """
+    trading = F.col("trade_status") == TRADING
+    chg = F.col("chg")
+    return final_polls.groupBy(F.col("day").alias("snap_date")).agg(
+        F.count_if(trading & (chg > 0)).alias("up"),
+        F.count_if(trading & (chg < 0)).alias("down"),
+        F.count_if(trading & (chg == 0)).alias("flat"),
+        F.coalesce(
+            F.sum(F.when(trading, F.coalesce(F.col("volume"), F.lit(0.0)))), F.lit(0.0)
+        ).alias("volume"),
+    )

@@ -25,6 +25,9 @@ from tickwise.operators import reports as R
 from tickwise.plans import jobs as J
 from tickwise.plans.inputs import DEFAULT_END, DEFAULT_START, Inputs
 from tickwise.session import job_dir
+from tickwise.sources.quotes_store import read_quotes_table, write_quotes_table
+from tickwise.streaming import quotes as S
+from tickwise.streaming import snapshots as SN
 
 # Industry shown by the single-industry report when none is named.
 DEFAULT_INDUSTRY = "信息技术"
@@ -452,3 +455,65 @@ def refresh_quotes(spark: SparkSession, base_dir: str, start=DEFAULT_REFRESH_STA
     s, e = _window(start, end)
     out = job_dir(spark, "refresh_quotes", base_dir, str(s), str(e))
     return J.refresh_job(Inputs(spark, base_dir), s, e, out)
+
+
+# ---------------------------------------------------------------- streams and merges
+
+# Cut-off separating the stored table from newly landed rows in a merge.
+DEFAULT_MERGE_CUTOFF = dt.datetime(2024, 7, 1, tzinfo=dt.timezone.utc)
+
+
+def _quote_stream(spark: SparkSession, base_dir: str):
+    return S.landed_stream(spark, base_dir, "quote_rows.parquet")
+
+
+def stream_consolidate_quotes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Consolidate landed rows as a stream; return the table after all have arrived."""
+    folder = job_dir(spark, "stream_consolidate_quotes", base_dir)
+    S.consolidate_stream(_quote_stream(spark, base_dir), folder)
+    return S.read_quotes(spark, f"{folder}/quotes")
+
+
+def stream_market_breadth(spark: SparkSession, base_dir: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+    """Market breadth maintained while landed rows stream in."""
+    s, e = _window(start, end)
+    folder = job_dir(spark, "stream_market_breadth", base_dir, str(s), str(e))
+    S.breadth_stream(_quote_stream(spark, base_dir), Inputs(spark, base_dir).allowed, s, e, folder)
+    stored = spark.read.parquet(f"{folder}/breadth")
+    return stored.select("trade_date", "up", "down", "flat", "amount")
+
+
+def stream_limit_up_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One alert per code and day, the first time its limit-up close lands."""
+    folder = job_dir(spark, "stream_limit_up_alerts", base_dir)
+    S.alert_stream(_quote_stream(spark, base_dir), Inputs(spark, base_dir).allowed, folder)
+    return spark.read.parquet(f"{folder}/alerts").select("code", "trade_date", "source_path", "loaded_at")
+
+
+def stream_run_monitor(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per run, slices and rows landed so far, from landed rows as a stream."""
+    folder = job_dir(spark, "stream_run_monitor", base_dir)
+    S.run_monitor_stream(_quote_stream(spark, base_dir), folder)
+    return S.run_progress(spark, folder)
+
+
+def stream_snapshot_breadth(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Live breadth and volume per day from intraday polls as they arrive."""
+    folder = job_dir(spark, "stream_snapshot_breadth", base_dir)
+    SN.snapshot_breadth_stream(SN.poll_stream(spark, base_dir, "snapshots.parquet"), folder)
+    return SN.live_breadth(spark, folder)
+
+
+def merge_new_slices(spark: SparkSession, base_dir: str, cutoff: dt.datetime = DEFAULT_MERGE_CUTOFF) -> DataFrame:
+    """Upsert rows landed at or after ``cutoff`` into a table of the rows before it.
+
+    The stored table is rebuilt from rows landed before the cut-off, then
+    the later rows are merged into it in place, rewriting only the trade
+    months they touch.
+    """
+    folder = job_dir(spark, "merge_new_slices", base_dir, cutoff.isoformat())
+    rows = Inputs(spark, base_dir).quote_rows
+    table = f"{folder}/quotes"
+    write_quotes_table(C.consolidate(rows.filter(F.col("loaded_at") < F.lit(cutoff))), table)
+    S.merge_into_quotes(rows.filter(F.col("loaded_at") >= F.lit(cutoff)), table)
+    return read_quotes_table(spark, table)

@@ -647,3 +647,40 @@ APPEND_QUOTES_SQL_SQL = (
 SELECT code, trade_date, amt, chg, high, low, close, trade_status, limit_up_price, limit_flag
 FROM consolidated WHERE code IN (SELECT code FROM labelled WHERE sector_kind = 'board')"""
 )
+
+STREAM_LIMIT_UP_ALERTS_SQL = (
+    "WITH "
+    + CLEAN_ROWS_CTE
+    + ","
+    + LABELLED_CTE
+    + """,
+allowed AS (
+  SELECT code FROM labelled WHERE sector_kind = 'industry'
+  GROUP BY code HAVING NOT bool_or(sec_name IS NULL OR sec_name LIKE '%ST%')
+),
+hits AS (
+  SELECT code, trade_date, source_path, loaded_at,
+         row_number() OVER (PARTITION BY code, trade_date ORDER BY loaded_at, source_path) AS rn
+  FROM clean_rows WHERE limit_flag = 1 AND code IN (SELECT code FROM allowed)
+)
+SELECT code, trade_date, source_path, loaded_at FROM hits WHERE rn = 1"""
+)
+
+STREAM_SNAPSHOT_BREADTH_SQL = """
+WITH polls AS (
+  SELECT *, CAST(timezone('UTC', snap_ts) AS DATE) AS day FROM snapshots
+), final AS (
+  SELECT *, row_number() OVER (PARTITION BY code, day ORDER BY snap_ts DESC, snap_id DESC) AS rn FROM polls
+)
+SELECT day AS snap_date,
+       count(*) FILTER (WHERE trade_status = '交易' AND chg > 0) AS up,
+       count(*) FILTER (WHERE trade_status = '交易' AND chg < 0) AS down,
+       count(*) FILTER (WHERE trade_status = '交易' AND chg = 0) AS flat,
+       coalesce(sum(coalesce(volume, 0)) FILTER (WHERE trade_status = '交易'), 0) AS volume
+FROM final WHERE rn = 1 GROUP BY day
+"""
+
+STREAM_RUN_MONITOR_SQL = """
+SELECT run_id, count(DISTINCT source_path) AS slices, count(*) AS rows, max(loaded_at) AS last_loaded
+FROM quote_rows GROUP BY run_id
+"""
