@@ -14,17 +14,19 @@ from pyspark.sql import functions as F
 
 MICROS_PER_DAY = 86_400_000_000
 
-COMPACT_DATE = r"^[0-9]{8}$"
-DASHED_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+# Either accepted form of a typed date.
+DATE_TEXT = r"^([0-9]{8}|[0-9]{4}-[0-9]{2}-[0-9]{2})$"
+
+
+def compact_day(text: Column) -> Column:
+    """Date from text already known to be ``yyyyMMdd`` or ``yyyy-MM-dd``."""
+    return F.try_to_date(F.translate(text, "-", ""), "yyyyMMdd")
 
 
 def parse_day(text: Column | str) -> Column:
     """Calendar date from ``yyyyMMdd`` or ``yyyy-MM-dd``; NULL when invalid."""
     t = F.col(text) if isinstance(text, str) else text
-    return F.coalesce(
-        F.when(t.rlike(COMPACT_DATE), F.try_to_date(t, "yyyyMMdd")),
-        F.when(t.rlike(DASHED_DATE), F.try_to_date(t, "yyyy-MM-dd")),
-    )
+    return F.when(t.rlike(DATE_TEXT), compact_day(t))
 
 
 def utc_date(ts: Column | str) -> Column:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tickwise.functions import file_code, normalise_code, slice_end, slice_start, utc_date
 from tickwise.operators.consolidate import clean_rows
+from tickwise.operators.ingest import slice_manifest
 from tickwise.operators.prepare import TRADING
 from tickwise.schemas import QUOTE_MEASURES
 
@@ -184,12 +185,27 @@ def late_slices(quote_rows: DataFrame) -> DataFrame:
     )
 
 
-def unloaded_slices(manifest: DataFrame, quote_rows: DataFrame) -> DataFrame:
-    """Valid slice files whose rows never reached the loaded table."""
-    loaded = quote_rows.select(F.col("source_path").alias("path")).distinct()
-    return manifest.join(loaded, "path", "left_anti").select(
-        "path", "code", "start_date", "end_date", "size_bytes"
+def unloaded_slices(slice_files: DataFrame, quote_rows: DataFrame) -> DataFrame:
+    """Valid slice files whose rows never reached the loaded table.
+
+    Manifest rows and loaded paths are stacked and grouped by path rather
+    than anti-joined: a join would let the optimizer copy the file-name rule
+    onto every landed row through the join key.  Here the rule runs on the
+    listing only, and the landed rows are combined map-side.
+    """
+    cols = ["code", "start_date", "end_date", "size_bytes"]
+    listed = slice_manifest(slice_files).select("path", *cols, F.lit(False).alias("loaded"))
+    loaded = quote_rows.select(
+        F.col("source_path").alias("path"),
+        *[F.lit(None).cast(t).alias(c) for c, t in zip(cols, ["string", "date", "date", "long"])],
+        F.lit(True).alias("loaded"),
+    )
+    paths = listed.unionByName(loaded).groupBy("path").agg(
+        *[F.max(c).alias(c) for c in cols],
+        F.bool_or("loaded").alias("loaded"),
+        F.bool_or(~F.col("loaded")).alias("listed"),
     )
+    return paths.filter(F.col("listed") & ~F.col("loaded")).select("path", *cols)
 
 
 def run_summary(landing_runs: DataFrame, quote_rows: DataFrame) -> DataFrame:

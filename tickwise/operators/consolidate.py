@@ -16,7 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickwise.functions import nan_to_null, normalise_code, slice_end
+from tickwise.functions import nan_to_null, normalise_code
+from tickwise.functions.slices import slice_end_key
 from tickwise.schemas import CONSOLIDATED_COLUMNS, DOUBLE_MEASURES, QUOTE_MEASURES
 
 NULL_DATE = "null_date"
@@ -66,7 +67,7 @@ def pick_latest_version(rows: DataFrame) -> DataFrame:
     columns, with ``limit_flag`` as an integer.
     """
     version = F.struct(
-        slice_end("source_path").alias("slice_end"),
+        slice_end_key("source_path").alias("slice_end"),
         F.col("source_path"),
         *[F.col(c) for c in QUOTE_MEASURES],
     )

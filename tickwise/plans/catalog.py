@@ -327,7 +327,7 @@ def late_slices(spark: SparkSession, base_dir: str) -> DataFrame:
 def unloaded_slices(spark: SparkSession, base_dir: str) -> DataFrame:
     """Valid slice files whose rows never reached the loaded table."""
     inp = Inputs(spark, base_dir)
-    return A.unloaded_slices(I.slice_manifest(inp.table("slice_files")), inp.quote_rows)
+    return A.unloaded_slices(inp.table("slice_files"), inp.quote_rows)
 
 
 def run_summary(spark: SparkSession, base_dir: str) -> DataFrame:

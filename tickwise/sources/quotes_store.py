@@ -1,9 +1,11 @@
 """The stored consolidated quote table: Parquet partitioned by trade month.
 
-Rows are range-partitioned on (trade_month, code) before writing, so each
-task writes one or two month folders with large files instead of every task
-writing a small file into every month.  Range partitioning is safe here:
-after consolidation a code has at most one row per day, so no key is hot.
+Before writing, rows are hash-partitioned on the trade month plus a bucket
+of the code, so each month is written by ``files_per_month`` tasks as that
+many files, instead of every task writing a small file into every month.
+Hashing needs no sampling pass over the input (range partitioning would run
+the whole consolidation twice), and no bucket is hot: after consolidation a
+code has at most one row per day, so a month holds at most 31 rows of it.
 """
 
 from __future__ import annotations
@@ -14,26 +16,22 @@ from pyspark.sql import functions as F
 from tickwise.operators.consolidate import with_trade_month
 from tickwise.schemas import CONSOLIDATED_COLUMNS
 
+# Files written per month folder; raise it so that a month's files stay near
+# a few hundred megabytes at the data's scale.
+FILES_PER_MONTH = 4
 
-def write_quotes_table(consolidated: DataFrame, path: str) -> None:
-    """Replace the whole stored table with ``consolidated``."""
-    (
-        with_trade_month(consolidated)
-        .repartitionByRange("trade_month", "code")
-        .sortWithinPartitions("trade_month", "code", "trade_date")
-        .write.mode("overwrite")
-        .partitionBy("trade_month")
-        .parquet(path)
-    )
 
+def clustered(rows: DataFrame, partition_col: str, key: str, files_per_partition: int) -> DataFrame:
+    """Rows laid out for a partitioned write: few files per partition, sorted inside."""
+    bucket = F.pmod(F.xxhash64(key), F.lit(files_per_partition))
+    return rows.repartition(F.col(partition_col), bucket).sortWithinPartitions(partition_col, key)
 
-def overwrite_months(rows: DataFrame, path: str) -> None:
-    """Rewrite only the trade months present in ``rows``; others are kept."""
+
+def write_quotes_table(consolidated: DataFrame, path: str, files_per_month: int = FILES_PER_MONTH) -> None:
+    """Replace the whole stored table with ``consolidated``."""
     (
-        rows.repartitionByRange("trade_month", "code")
-        .sortWithinPartitions("trade_month", "code", "trade_date")
+        clustered(with_trade_month(consolidated), "trade_month", "code", files_per_month)
         .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
         .partitionBy("trade_month")
         .parquet(path)
     )

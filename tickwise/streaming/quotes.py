@@ -19,7 +19,7 @@ from tickwise.operators import consolidate as C
 from tickwise.operators import limits as L
 from tickwise.operators.prepare import prepared_rows
 from tickwise.schemas import CONSOLIDATED, CONSOLIDATED_COLUMNS, QUOTE_ROWS
-from tickwise.sources.quotes_store import month_of
+from tickwise.sources.quotes_store import FILES_PER_MONTH, month_of
 from tickwise.streaming.tables import existing_partitions, read_if_exists, replace_partitions, touched_values
 
 
@@ -43,7 +43,9 @@ def merge_into_quotes(batch: DataFrame, table: str) -> list[int]:
         merged = C.pick_latest_version(accepted.drop("trade_month"))
     else:
         merged = C.merge_versions(old.select(*CONSOLIDATED_COLUMNS), batch)
-    replace_partitions(merged.withColumn("trade_month", month_of()), table, "trade_month", ["code", "trade_date"])
+    replace_partitions(
+        merged.withColumn("trade_month", month_of()), table, "trade_month", "code", FILES_PER_MONTH
+    )
     return months
 
 
@@ -99,7 +101,7 @@ def breadth_stream(stream: DataFrame, allowed: DataFrame, start: dt.date, end: d
         spark = batch.sparkSession
         stored = spark.read.parquet(f"{folder}/quotes").filter(F.col("trade_month").isin(months))
         daily = B.market_breadth(prepared_rows(stored.drop("trade_month"), allowed, start, end))
-        replace_partitions(daily.withColumn("trade_month", month_of()), f"{folder}/breadth", "trade_month", ["trade_date"])
+        replace_partitions(daily.withColumn("trade_month", month_of()), f"{folder}/breadth", "trade_month", "trade_date")
 
     run_available(stream, handle, f"{folder}/_checkpoint")
 
@@ -148,7 +150,7 @@ def run_monitor_stream(stream: DataFrame, folder: str) -> None:
         if old is not None:
             kept = old.join(updates.select("run_id", "source_path"), ["run_id", "source_path"], "left_anti")
             merged = kept.select(*updates.columns).unionByName(updates)
-        replace_partitions(merged, f"{folder}/slices", "run_id", ["source_path"])
+        replace_partitions(merged, f"{folder}/slices", "run_id", "source_path")
         updates.unpersist()
 
     run_available(counts, handle, f"{folder}/_checkpoint", output_mode="update")

@@ -49,10 +49,10 @@ def snapshot_breadth_stream(stream: DataFrame, folder: str) -> None:
         old = existing_partitions(spark, f"{folder}/final_polls", "day", days)
         if old is not None:
             fresh = fresh.unionByName(old.select(*FINAL_POLL_COLUMNS))
-        replace_partitions(final_of(fresh), f"{folder}/final_polls", "day", ["code"])
+        replace_partitions(final_of(fresh), f"{folder}/final_polls", "day", "code")
         stored = spark.read.parquet(f"{folder}/final_polls").filter(F.col("day").isin(days))
         daily = daily_snapshot_breadth(stored).withColumn("day", F.col("snap_date"))
-        replace_partitions(daily, f"{folder}/breadth", "day", ["snap_date"])
+        replace_partitions(daily, f"{folder}/breadth", "day", "snap_date")
         polls.unpersist()
 
     run_available(stream, handle, f"{folder}/_checkpoint")

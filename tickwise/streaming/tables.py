@@ -15,6 +15,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickwise.sources.quotes_store import clustered
+
 
 def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
     try:
@@ -36,15 +38,14 @@ def existing_partitions(spark: SparkSession, path: str, column: str, values: lis
     return table.filter(F.col(column).isin(values))
 
 
-def replace_partitions(merged: DataFrame, path: str, column: str, sort_by: list[str]) -> None:
+def replace_partitions(merged: DataFrame, path: str, column: str, key: str, files_per_partition: int = 1) -> None:
     """Stage ``merged`` and overwrite exactly its partitions of the table."""
     spark = merged.sparkSession
     staging = f"{path.rstrip('/')}_staging"
     merged.write.mode("overwrite").parquet(staging)
     staged = spark.read.parquet(staging)
     (
-        staged.repartitionByRange(column, *sort_by[:1])
-        .sortWithinPartitions(column, *sort_by)
+        clustered(staged, column, key, files_per_partition)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(column)
