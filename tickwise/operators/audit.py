@@ -209,14 +209,24 @@ def unloaded_slices(slice_files: DataFrame, quote_rows: DataFrame) -> DataFrame:
 
 
 def run_summary(landing_runs: DataFrame, quote_rows: DataFrame) -> DataFrame:
-    """Per run: slices, rows and codes landed and the landing time span."""
-    landed = quote_rows.groupBy("run_id").agg(
-        F.count_distinct("source_path").alias("slices"),
-        F.count("*").alias("rows"),
-        F.count_distinct(normalise_code("code")).alias("codes"),
+    """Per run: slices, rows and codes landed and the landing time span.
+
+    Rows are first combined per (run, slice, code), which folds a busy
+    code's many rows map-side; the distinct counts then run on that small
+    table.
+    """
+    per_slice = quote_rows.groupBy("run_id", "source_path", normalise_code("code").alias("code")).agg(
+        F.count("*").alias("n"),
         F.min("loaded_at").alias("first_loaded"),
         F.max("loaded_at").alias("last_loaded"),
     )
+    landed = per_slice.groupBy("run_id").agg(
+        F.count_distinct("source_path").alias("slices"),
+        F.sum("n").alias("rows"),
+        F.count_distinct("code").alias("codes"),
+        F.min("first_loaded").alias("first_loaded"),
+        F.max("last_loaded").alias("last_loaded"),
+    )
     runs = landing_runs.select("run_id", "status").join(landed, "run_id", "left")
     return runs.select(
         "run_id",

@@ -12,6 +12,8 @@ import hashlib
 
 from pyspark.sql import SparkSession
 
+from tickwise import __version__
+
 OUTPUT_DIR_KEY = "tickwise.output.dir"
 
 
@@ -32,11 +34,12 @@ def shared_root(spark: SparkSession) -> str:
 def job_dir(spark: SparkSession, job: str, *keys: str) -> str:
     """Stable folder of one job for one input, so a rerun finds its outputs.
 
-    ``keys`` (for example the input folder and the window) are hashed into
-    the folder name: reruns on the same input overwrite or resume, while a
-    different input never sees another input's files or stream progress.
+    ``keys`` (for example the input folder and the window) and the package
+    version are hashed into the folder name: reruns on the same input
+    overwrite or resume, while a different input or release never sees
+    another's files or stream progress.
     """
-    digest = hashlib.sha1("\x1f".join(keys).encode("utf-8")).hexdigest()[:16]
+    digest = hashlib.sha1("\x1f".join((__version__, *keys)).encode("utf-8")).hexdigest()[:16]
     return f"{shared_root(spark)}/tickwise/{job}/{digest}"
 
 
