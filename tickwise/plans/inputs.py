@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickwise.operators import consolidate as C
 from tickwise.operators import membership as M
 from tickwise.operators import prepare as P
+from tickwise.sources.quotes_store import read_quotes_table
 from tickwise.sources.tables import read_table
 
 # Window used by the standard daily reports when no other is given.
@@ -22,12 +23,24 @@ DEFAULT_START = dt.date(2024, 12, 1)
 DEFAULT_END = dt.date(2024, 12, 31)
 
 
+# Session setting naming a stored consolidated quote table (written by the
+# consolidation job).  When set, analytics read it, with partition and
+# column pruning, instead of consolidating the landed rows again.
+QUOTES_TABLE_KEY = "tickwise.quotes.table"
+
+
 class Inputs:
-    """The landed tables under ``base_dir`` and what is derived from them."""
+    """The landed tables under ``base_dir`` and what is derived from them.
+
+    ``quotes_table`` (or the session setting ``tickwise.quotes.table``)
+    points at a stored consolidated table to read instead of consolidating
+    ``quote_rows`` in the plan.
+    """
 
-    def __init__(self, spark: SparkSession, base_dir: str):
+    def __init__(self, spark: SparkSession, base_dir: str, quotes_table: str | None = None):
         self.spark = spark
         self.base_dir = base_dir
+        self.quotes_table = quotes_table or spark.conf.get(QUOTES_TABLE_KEY, None)
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.base_dir, name)
@@ -46,6 +59,8 @@ class Inputs:
 
     @cached_property
     def consolidated(self) -> DataFrame:
+        if self.quotes_table:
+            return read_quotes_table(self.spark, self.quotes_table, with_month=True)
         return C.consolidate(self.quote_rows)
 
     @cached_property
