@@ -43,14 +43,28 @@ def breadth_series(report: DataFrame) -> DataFrame:
     return wide.unpivot(["scope", "trade_date"], SERIES_METRICS, "metric", "value")
 
 
+def summarise_series(series: DataFrame, keys: list[str], label: str, value: str = "value") -> DataFrame:
+    """Mean, maximum and minimum of each series with the label of each extreme.
+
+    Ties take the smallest label, so the result does not depend on row order.
+    Output: keys, mean, max_value, max_label, min_value, min_label.
+    """
+    v, lab = F.col(value), F.col(label)
+    return series.groupBy(*keys).agg(
+        F.avg(v).alias("mean"),
+        F.max(v).alias("max_value"),
+        F.min_by(lab, F.struct(-v, lab)).alias("max_label"),
+        F.min(v).alias("min_value"),
+        F.min_by(lab, F.struct(v, lab)).alias("min_label"),
+    )
+
+
 def series_summary(series: DataFrame) -> DataFrame:
-    """Mean, maximum and minimum per series, each extreme with its earliest day."""
-    return series.groupBy("scope", "metric").agg(
-        F.avg("value").alias("mean"),
-        F.max("value").alias("max_value"),
-        F.min_by("trade_date", F.struct(-F.col("value"), F.col("trade_date"))).alias("max_day"),
-        F.min("value").alias("min_value"),
-        F.min_by("trade_date", F.struct(F.col("value"), F.col("trade_date"))).alias("min_day"),
+    """Per (scope, metric): mean, max and min, each extreme with its earliest day."""
+    return (
+        summarise_series(series, ["scope", "metric"], "trade_date")
+        .withColumnRenamed("max_label", "max_day")
+        .withColumnRenamed("min_label", "min_day")
     )
 
 

@@ -104,6 +104,7 @@ def breadth_stream(stream: DataFrame, allowed: DataFrame, start: dt.date, end: d
         replace_partitions(daily.withColumn("trade_month", month_of()), f"{folder}/breadth", "trade_month", "trade_date")
 
     run_available(stream, handle, f"{folder}/_checkpoint")
+    allowed.unpersist()
 
 
 def alert_stream(stream: DataFrame, allowed: DataFrame, folder: str) -> None:
@@ -128,6 +129,7 @@ def alert_stream(stream: DataFrame, allowed: DataFrame, folder: str) -> None:
         first.write.mode("overwrite").parquet(f"{folder}/alerts/batch_id={batch_id}")
 
     run_available(stream, handle, f"{folder}/_checkpoint")
+    allowed.unpersist()
 
 
 def run_monitor_stream(stream: DataFrame, folder: str) -> None:
