@@ -23,6 +23,7 @@ JOB_CASES = {
     "extract_slices": Q.EXTRACTED_ROWS_SQL,
     "limit_up_report": Q.LIMIT_UP_REPORT_SQL,
     "breadth_report": Q.BREADTH_REPORT_SQL,
+    "daily_report": Q.BREADTH_REPORT_SQL,
 }
 
 READ_ONLY_CASES = {
@@ -58,6 +59,15 @@ def test_breadth_report_writes_every_output(spark, scratch):
             assert f.readline().strip(), name
 
 
+def test_daily_report_writes_both_reports(spark, scratch):
+    catalog.daily_report(spark, data_dir("sf0.001"))
+    names = ["market_breadth", "index_breadth", "industry_breadth", "industry_totals",
+             "limit_counts_per_industry", "limit_up_rows", "single_limit_ups", "streak_rows"]
+    for name in names:
+        files = glob.glob(os.path.join(scratch, "**", "20241201_20241231", name, "*.csv"), recursive=True)
+        assert files, name
+
+
 def test_consolidation_rerun_overwrites(spark, scratch):
     first = catalog.consolidate_quotes(spark, data_dir("sf0.001")).count()
     second = catalog.consolidate_quotes(spark, data_dir("sf0.001")).count()

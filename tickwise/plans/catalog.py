@@ -370,6 +370,13 @@ def limit_up_report(spark: SparkSession, base_dir: str, start=DEFAULT_START, end
     return J.limit_up_report_job(Inputs(spark, base_dir), s, e, out)
 
 
+def daily_report(spark: SparkSession, base_dir: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+    """Run both report jobs of a window from one prepared table; return breadth rows."""
+    s, e = _window(start, end)
+    out = job_dir(spark, "daily_report", base_dir)
+    return J.daily_report_job(Inputs(spark, base_dir), s, e, out)
+
+
 def breadth_series(spark: SparkSession, base_dir: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
     """Long breadth series of every scope, for charting."""
     return R.breadth_series(_report_rows(Inputs(spark, base_dir), start, end))

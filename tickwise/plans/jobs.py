@@ -62,35 +62,27 @@ def consolidate_job(spark: SparkSession, base_dir: str, out_dir: str) -> DataFra
 # ---------------------------------------------------------------- reports
 
 
-def limit_up_report_job(inp: Inputs, start: dt.date, end: dt.date, out_dir: str) -> DataFrame:
-    """Per-industry limit-up counts, with the row tables behind them saved as CSV.
-
-    Saves ``limit_up_rows``, ``single_limit_ups``, ``streak_rows`` and
-    ``per_industry`` under the window's folder and returns the last.
-    """
-    folder = window_folder(out_dir, start, end)
+def _report_inputs(inp: Inputs, start: dt.date, end: dt.date, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Prepared rows and industry pairs, written once and read back."""
     prepared = materialise(inp.prepared(start, end), f"{folder}/_prepared")
     industry = materialise(inp.industry, f"{folder}/_industry")
+    return prepared, industry
+
+
+def _limit_outputs(prepared: DataFrame, industry: DataFrame, folder: str, rows: bool) -> DataFrame:
+    """Per-industry limit-up counts saved as CSV; with ``rows`` also the row tables."""
     runs = materialise(L.limit_runs(prepared), f"{folder}/_runs")
-    CSV.write_csv(L.limit_up_rows(prepared, industry), f"{folder}/limit_up_rows")
-    CSV.write_csv(L.single_limit_ups(prepared, industry), f"{folder}/single_limit_ups")
-    CSV.write_csv(L.streak_rows(runs), f"{folder}/streak_rows")
-    counts = materialise(L.limit_counts_per_industry(runs, industry), f"{folder}/_per_industry")
-    CSV.write_csv(counts.orderBy("sector"), f"{folder}/per_industry", single_file=True)
+    if rows:
+        CSV.write_csv(L.limit_up_rows(prepared, industry), f"{folder}/limit_up_rows")
+        CSV.write_csv(L.single_limit_ups(prepared, industry), f"{folder}/single_limit_ups")
+        CSV.write_csv(L.streak_rows(runs), f"{folder}/streak_rows")
+    counts = materialise(L.limit_counts_per_industry(runs, industry), f"{folder}/_limit_counts")
+    CSV.write_csv(counts.orderBy("sector"), f"{folder}/limit_counts_per_industry", single_file=True)
     return counts
 
 
-def breadth_report_job(inp: Inputs, start: dt.date, end: dt.date, out_dir: str) -> DataFrame:
-    """Market, index and per-industry breadth in one table, plus the report files.
-
-    Saves under the window's folder, replacing earlier outputs of the same
-    window: market, index and industry breadth, industry totals and the
-    per-industry limit-up counts, each as a header CSV.  Returns the report
-    rows (scope, trade_date, up, down, flat, amount).
-    """
-    folder = window_folder(out_dir, start, end)
-    prepared = materialise(inp.prepared(start, end), f"{folder}/_prepared")
-    industry = materialise(inp.industry, f"{folder}/_industry")
+def _breadth_outputs(inp: Inputs, prepared: DataFrame, industry: DataFrame, folder: str) -> DataFrame:
+    """Market, index and industry breadth and industry totals saved as CSV."""
     scopes = R.scope_pairs(inp.allowed, inp.index_members, industry)
     report = materialise(R.breadth_report(prepared, scopes), f"{folder}/_breadth")
     market = report.filter(F.col("scope") == R.MARKET_SCOPE).drop("scope")
@@ -110,8 +102,44 @@ def breadth_report_job(inp: Inputs, start: dt.date, end: dt.date, out_dir: str)
     CSV.write_csv(
         B.sector_totals(prepared, industry).orderBy("sector"), f"{folder}/industry_totals", single_file=True
     )
-    counts = L.limit_counts_per_industry(L.limit_runs(prepared), industry)
-    CSV.write_csv(counts.orderBy("sector"), f"{folder}/limit_counts_per_industry", single_file=True)
+    return report
+
+
+def limit_up_report_job(inp: Inputs, start: dt.date, end: dt.date, out_dir: str) -> DataFrame:
+    """Per-industry limit-up counts, with the row tables behind them saved as CSV.
+
+    Saves ``limit_up_rows``, ``single_limit_ups``, ``streak_rows`` and
+    ``limit_counts_per_industry`` under the window's folder and returns the
+    per-industry counts.
+    """
+    folder = window_folder(out_dir, start, end)
+    prepared, industry = _report_inputs(inp, start, end, folder)
+    return _limit_outputs(prepared, industry, folder, rows=True)
+
+
+def breadth_report_job(inp: Inputs, start: dt.date, end: dt.date, out_dir: str) -> DataFrame:
+    """Market, index and per-industry breadth in one table, plus the report files.
+
+    Saves under the window's folder, replacing earlier outputs of the same
+    window: market, index and industry breadth, industry totals and the
+    per-industry limit-up counts, each as a header CSV.  Returns the report
+    rows (scope, trade_date, up, down, flat, amount).
+    """
+    folder = window_folder(out_dir, start, end)
+    prepared, industry = _report_inputs(inp, start, end, folder)
+    report = _breadth_outputs(inp, prepared, industry, folder)
+    _limit_outputs(prepared, industry, folder, rows=False)
+    return report
+
+
+def daily_report_job(inp: Inputs, start: dt.date, end: dt.date, out_dir: str) -> DataFrame:
+    """Both reports of a window from one prepared table: every breadth and
+    limit-up output of the two jobs above, written once.  Returns the breadth
+    report rows."""
+    folder = window_folder(out_dir, start, end)
+    prepared, industry = _report_inputs(inp, start, end, folder)
+    report = _breadth_outputs(inp, prepared, industry, folder)
+    _limit_outputs(prepared, industry, folder, rows=True)
     return report
 
 
