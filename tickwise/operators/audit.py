@@ -18,6 +18,7 @@ from tickwise.operators.consolidate import clean_rows
 from tickwise.operators.ingest import slice_manifest
 from tickwise.operators.prepare import TRADING
 from tickwise.schemas import QUOTE_MEASURES
+from tickwise.session import cut_lineage
 
 
 def restated_quotes(quote_rows: DataFrame) -> DataFrame:
@@ -64,19 +65,20 @@ def instrument_activity(consolidated: DataFrame) -> DataFrame:
     )
 
 
-def market_calendar(consolidated: DataFrame) -> DataFrame:
+def market_calendar(days: DataFrame) -> DataFrame:
     """Every stored day with its position among market days.
 
+    ``days`` has one row per stored (code, day) with ``trade_status``.
     Market days are days on which any code traded.  ``n_le`` counts market
     days up to and including the day, ``n_lt`` those strictly before it.
     The table has one row per calendar day, so its single ordered window
     stays small however much data there is.
     """
-    days = consolidated.groupBy("trade_date").agg(
+    per_day = days.groupBy("trade_date").agg(
         F.max(F.when(F.col("trade_status") == TRADING, 1).otherwise(0)).alias("is_market")
     )
     ordered = Window.orderBy("trade_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return days.withColumn("n_le", F.sum("is_market").over(ordered)).withColumn(
+    return per_day.withColumn("n_le", F.sum("is_market").over(ordered)).withColumn(
         "n_lt", F.col("n_le") - F.col("is_market")
     )
 
@@ -87,20 +89,22 @@ def coverage_gaps(consolidated: DataFrame) -> DataFrame:
     Between two consecutive stored days of a code every market day is
     missing, so the gaps are the market days strictly between them: their
     positions run from ``n_le(previous) + 1`` to ``n_lt(day)``.  Only real
-    gaps are expanded; the calendar is broadcast (one row per day).
+    gaps are expanded.  The calendar (one row per day) is computed once and
+    checkpointed before its two broadcast uses, so the quotes are not
+    consolidated again for each use.
     """
-    calendar = market_calendar(consolidated)
-    cal = F.broadcast(calendar.select("trade_date", "n_le", "n_lt"))
     by_code = Window.partitionBy("code").orderBy("trade_date")
-    rows = consolidated.select("code", "trade_date").withColumn(
+    rows = consolidated.select("code", "trade_date", "trade_status").withColumn(
         "prev_date", F.lag("trade_date").over(by_code)
     )
-    rows = rows.filter(F.col("prev_date").isNotNull())
-    rows = rows.join(cal.select("trade_date", "n_lt"), "trade_date").join(
+    calendar = cut_lineage(market_calendar(consolidated.select("trade_date", "trade_status")))
+    cal = F.broadcast(calendar.select("trade_date", "n_le", "n_lt"))
+    steps = rows.filter(F.col("prev_date").isNotNull())
+    steps = steps.join(cal.select("trade_date", "n_lt"), "trade_date").join(
         cal.select(F.col("trade_date").alias("prev_date"), F.col("n_le").alias("prev_n_le")),
         "prev_date",
     )
-    gaps = rows.filter(F.col("n_lt") > F.col("prev_n_le")).select(
+    gaps = steps.filter(F.col("n_lt") > F.col("prev_n_le")).select(
         "code", F.explode(F.sequence(F.col("prev_n_le") + 1, F.col("n_lt"))).alias("position")
     )
     market_days = F.broadcast(

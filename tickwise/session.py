@@ -9,8 +9,9 @@ checkpoints).  Nothing is ever written to a machine-local temporary folder.
 from __future__ import annotations
 
 import hashlib
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tickwise import __version__
 
@@ -43,6 +44,19 @@ def job_dir(spark: SparkSession, job: str, *keys: str) -> str:
     return f"{shared_root(spark)}/tickwise/{job}/{digest}"
 
 
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and return it read back from the shared folder.
+
+    A written Parquet table computes its input once, where an RDD checkpoint
+    would compute it a second time to save it.  Meant for small results that
+    a plan would otherwise recompute for each of several consumers.
+    """
+    spark = df.sparkSession
+    path = f"{shared_root(spark)}/tickwise/_lineage/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def local_session(cores: int = 8, shuffle_partitions: int = 8) -> SparkSession:
     """A local session with the settings the library is designed for."""
     spark = (
