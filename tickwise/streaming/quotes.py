@@ -44,7 +44,12 @@ def merge_into_quotes(batch: DataFrame, table: str) -> list[int]:
     else:
         merged = C.merge_versions(old.select(*CONSOLIDATED_COLUMNS), batch)
     replace_partitions(
-        merged.withColumn("trade_month", month_of()), table, "trade_month", "code", FILES_PER_MONTH
+        merged.withColumn("trade_month", month_of()),
+        table,
+        "trade_month",
+        "code",
+        FILES_PER_MONTH,
+        reads_table=old is not None,
     )
     return months
 

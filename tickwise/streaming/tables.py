@@ -38,14 +38,22 @@ def existing_partitions(spark: SparkSession, path: str, column: str, values: lis
     return table.filter(F.col(column).isin(values))
 
 
-def replace_partitions(merged: DataFrame, path: str, column: str, key: str, files_per_partition: int = 1) -> None:
-    """Stage ``merged`` and overwrite exactly its partitions of the table."""
+def replace_partitions(
+    merged: DataFrame, path: str, column: str, key: str, files_per_partition: int = 1, reads_table: bool = True
+) -> None:
+    """Overwrite exactly the partitions of the table that ``merged`` holds.
+
+    When ``merged`` was computed from the table itself (``reads_table``), it
+    is staged first so the job never reads the files it replaces.
+    """
     spark = merged.sparkSession
-    staging = f"{path.rstrip('/')}_staging"
-    merged.write.mode("overwrite").parquet(staging)
-    staged = spark.read.parquet(staging)
+    rows = merged
+    if reads_table:
+        staging = f"{path.rstrip('/')}_staging"
+        merged.write.mode("overwrite").parquet(staging)
+        rows = spark.read.parquet(staging)
     (
-        clustered(staged, column, key, files_per_partition)
+        clustered(rows, column, key, files_per_partition)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(column)
