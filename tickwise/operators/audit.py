@@ -13,13 +13,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickwise.functions import file_code, normalise_code, slice_end, slice_start, utc_date
+from tickwise.functions import file_code, normalise_code, slice_end, slice_start
 from tickwise.operators.consolidate import clean_rows
 from tickwise.operators.ingest import slice_manifest
 from tickwise.operators.prepare import TRADING
 from tickwise.schemas import QUOTE_MEASURES
 from tickwise.session import cut_lineage
 
+# Width of the landing-time buckets that split a busy code's slices.
+MICROS_PER_HOUR = 3_600_000_000
+
 
 def restated_quotes(quote_rows: DataFrame) -> DataFrame:
     """Code-days whose landed versions disagree, with the turnover spread."""
@@ -163,22 +166,25 @@ def earlier_max(slices: DataFrame, key: str, value: str, at: str = "loaded_at")
     """Add ``earlier_max``: max of ``value`` over same-``key`` rows landed strictly earlier.
 
     Done in two levels so no single task orders all slices of a busy key:
-    per (key, landing day) the day's maximum is folded into a running
-    maximum over earlier days (one row per key and day), and within one
-    landing day a window ordered by time covers the rest.
+    per (key, landing hour) the hour's maximum is folded into a running
+    maximum over earlier hours (one row per key and hour, bounded by the
+    calendar), and within one landing hour a window ordered by time covers
+    the rest.
     """
-    rows = slices.withColumn("_day", utc_date(at)).withColumn("_ts", F.unix_micros(at))
-    per_day = rows.groupBy(key, "_day").agg(F.max(value).alias("_day_max"))
-    before_day = Window.partitionBy(key).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
-    per_day = per_day.select(key, "_day", F.max("_day_max").over(before_day).alias("_prior_days"))
-    same_day_before = (
-        Window.partitionBy(key, "_day").orderBy("_ts").rangeBetween(Window.unboundedPreceding, -1)
+    rows = slices.withColumn("_ts", F.unix_micros(at)).withColumn(
+        "_bucket", F.floor(F.col("_ts") / F.lit(MICROS_PER_HOUR))
+    )
+    per_bucket = rows.groupBy(key, "_bucket").agg(F.max(value).alias("_bucket_max"))
+    before_bucket = Window.partitionBy(key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    per_bucket = per_bucket.select(key, "_bucket", F.max("_bucket_max").over(before_bucket).alias("_prior"))
+    same_bucket_before = (
+        Window.partitionBy(key, "_bucket").orderBy("_ts").rangeBetween(Window.unboundedPreceding, -1)
     )
-    rows = rows.withColumn("_same_day", F.max(value).over(same_day_before))
-    rows = rows.join(per_day, [key, "_day"])
+    rows = rows.withColumn("_same_bucket", F.max(value).over(same_bucket_before))
+    rows = rows.join(per_bucket, [key, "_bucket"])
     return rows.withColumn(
-        "earlier_max", F.greatest(F.col("_prior_days"), F.col("_same_day"))
-    ).drop("_day", "_ts", "_prior_days", "_same_day")
+        "earlier_max", F.greatest(F.col("_prior"), F.col("_same_bucket"))
+    ).drop("_bucket", "_ts", "_prior", "_same_bucket")
 
 
 def late_slices(quote_rows: DataFrame) -> DataFrame:

@@ -166,43 +166,51 @@ def unlisted_quote_codes(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def limit_up_rows(spark: SparkSession, base_dir: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+    """Limit-up days of allowed codes with name and each industry of the code."""
     s, e = _window(start, end)
     inp = Inputs(spark, base_dir)
     return L.limit_up_rows(inp.prepared(s, e), inp.industry)
 
 
 def broken_limits(spark: SparkSession, base_dir: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+    """Days a code touched its upper limit but closed below it."""
     s, e = _window(start, end)
     return L.broken_limits(Inputs(spark, base_dir).prepared(s, e))
 
 
 def limit_ups_per_code(spark: SparkSession, base_dir: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+    """Number of limit-up days of each code in the window."""
     s, e = _window(start, end)
     return L.limit_ups_per_code(Inputs(spark, base_dir).prepared(s, e))
 
 
 def single_limit_ups(spark: SparkSession, base_dir: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+    """Codes with exactly one limit-up day, with that day and each industry."""
     s, e = _window(start, end)
     inp = Inputs(spark, base_dir)
     return L.single_limit_ups(inp.prepared(s, e), inp.industry)
 
 
 def streak_rows(spark: SparkSession, base_dir: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+    """Every day inside a run of two or more consecutive limit-up rows."""
     s, e = _window(start, end)
     return L.streak_rows(L.limit_runs(Inputs(spark, base_dir).prepared(s, e)))
 
 
 def limit_up_streaks(spark: SparkSession, base_dir: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+    """One row per limit-up streak with its span, length and breaking day."""
     s, e = _window(start, end)
     return L.limit_up_streaks(L.limit_runs(Inputs(spark, base_dir).prepared(s, e)))
 
 
 def streak_ladder(spark: SparkSession, base_dir: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+    """Per day, how many codes stand at each consecutive limit-up height."""
     s, e = _window(start, end)
     return L.streak_ladder(L.limit_runs(Inputs(spark, base_dir).prepared(s, e)))
 
 
 def daily_limit_summary(spark: SparkSession, base_dir: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+    """Per day: limit-ups, broken limits and the share of touches that held."""
     s, e = _window(start, end)
     return L.daily_limit_summary(Inputs(spark, base_dir).prepared(s, e))
 
@@ -214,15 +222,18 @@ def _limit_counts(spark: SparkSession, base_dir: str, start, end) -> DataFrame:
 
 
 def limit_ups_per_industry(spark: SparkSession, base_dir: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+    """Limit-up code-days per industry."""
     return _limit_counts(spark, base_dir, start, end).select("sector", "limit_up_days")
 
 
 def single_limit_ups_per_industry(spark: SparkSession, base_dir: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+    """Single limit-up codes per industry."""
     counts = _limit_counts(spark, base_dir, start, end)
     return counts.filter(F.col("single_days") > 0).select("sector", "single_days")
 
 
 def streak_days_per_industry(spark: SparkSession, base_dir: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+    """Code-days inside limit-up streaks per industry."""
     counts = _limit_counts(spark, base_dir, start, end)
     return counts.filter(F.col("streak_days") > 0).select("sector", "streak_days")
 
