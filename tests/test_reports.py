@@ -59,3 +59,15 @@ def test_turnover_share_sums_to_one(spark):
     assert shares == {"a": 0.75, "b": 0.25, "c": 0.0}
     zero = spark.createDataFrame([("a", 0, 0, 1, 0.0)], totals.schema)
     assert R.turnover_share(zero).collect()[0].share is None
+
+
+def test_industry_pivot_aligns_by_date(spark):
+    d = dt.date
+    breadth = spark.createDataFrame(
+        [("a", d(2024, 1, 2), 1, 0, 0, 1.5), ("b", d(2024, 1, 2), 0, 1, 0, 2.0), ("a", d(2024, 1, 3), 1, 0, 0, 0.5)],
+        "sector string, trade_date date, up long, down long, flat long, amount double",
+    )
+    wide = R.industry_pivot(breadth, ["a", "b", "c"])
+    assert wide.columns == ["trade_date", "a", "b", "c"]
+    got = sorted(tuple(r) for r in wide.collect())
+    assert got == [(d(2024, 1, 2), 1.5, 2.0, 0.0), (d(2024, 1, 3), 0.5, 0.0, 0.0)]

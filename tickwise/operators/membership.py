@@ -120,3 +120,13 @@ def industry_list(constituents: DataFrame, sector_labels: DataFrame) -> DataFram
         F.col("sector_name").alias("sector"), "code"
     ).distinct()
     return pairs.groupBy("sector").agg(F.count("*").alias("members"))
+
+
+def sector_names(sector_labels: DataFrame, kind: str) -> list[str]:
+    """Names of the sectors of a kind, in name order.
+
+    The labels are a fixed dimension of a few rows, so they are fetched to
+    the driver, e.g. to name pivot columns.
+    """
+    rows = sector_labels.filter(F.col("sector_kind") == kind).select("sector_name").distinct().collect()
+    return sorted(r[0] for r in rows)

@@ -89,6 +89,17 @@ def breadth_share(industry_breadth: DataFrame) -> DataFrame:
     )
 
 
+def industry_pivot(industry_breadth: DataFrame, sectors: list[str], measure: str = "amount") -> DataFrame:
+    """One row per day and one column per industry holding ``measure``.
+
+    Days are aligned by date, not by position, and a sector without rows on
+    a day shows 0.  ``sectors`` names the columns in order; passing them
+    spares Spark a pass to find the distinct values.
+    """
+    wide = industry_breadth.groupBy("trade_date").pivot("sector", sectors).agg(F.sum(measure))
+    return wide.fillna(0, subset=sectors)
+
+
 def quotes_preview(prepared: DataFrame, rows: int = 5) -> DataFrame:
     """The first prepared rows in code and date order (a top-k, not a sort)."""
     return prepared.select(*PREPARED_COLUMNS).orderBy("code", "trade_date").limit(rows)

@@ -408,6 +408,15 @@ def industry_breadth_share(spark: SparkSession, base_dir: str, start=DEFAULT_STA
     return R.breadth_share(industry_breadth(spark, base_dir, start, end))
 
 
+def industry_pivot(
+    spark: SparkSession, base_dir: str, start=DEFAULT_START, end=DEFAULT_END, measure: str = "amount"
+) -> DataFrame:
+    """Day x industry table of one breadth measure, missing cells 0."""
+    inp = Inputs(spark, base_dir)
+    sectors = M.sector_names(inp.sector_labels, M.INDUSTRY)
+    return R.industry_pivot(industry_breadth(spark, base_dir, start, end), sectors, measure)
+
+
 def quotes_preview(spark: SparkSession, base_dir: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
     """The first five prepared rows in code and date order."""
     s, e = _window(start, end)
