@@ -458,16 +458,23 @@ def export_instrument_slices(
     return J.export_instrument_slices_job(Inputs(spark, base_dir), s, e, folder)
 
 
-def append_quotes_sql(spark: SparkSession, base_dir: str, url: str | None = None, table: str = "quotes") -> DataFrame:
+def append_quotes_sql(
+    spark: SparkSession, base_dir: str, url: str | None = None, table: str = "quotes", num_partitions: int | None = None
+) -> DataFrame:
     """Append consolidated quotes of the universe to a SQL table.
 
     Without a ``url`` the rows go to an embedded Derby database in the job
     folder, which only the process running Spark can see; pass the URL of a
-    shared database on a cluster.
+    shared database on a cluster.  An embedded database takes one writer at
+    a time (concurrent writers only contend for its locks), so it gets one
+    connection; a server gets eight unless told otherwise.
     """
     folder = job_dir(spark, "append_quotes_sql", base_dir)
     target = url or f"jdbc:derby:{folder}/quotes_db;create=true"
-    return J.append_quotes_sql_job(Inputs(spark, base_dir), target, table, f"{folder}/_staged")
+    writers = num_partitions or (1 if url is None else 8)
+    return J.append_quotes_sql_job(
+        Inputs(spark, base_dir), target, table, f"{folder}/_staged", num_partitions=writers
+    )
 
 
 def extract_slices(spark: SparkSession, base_dir: str, start=DEFAULT_REFRESH_START, end=DEFAULT_REFRESH_END) -> DataFrame:
