@@ -53,6 +53,7 @@ CASES = {
     "unloaded_slices": Q.UNLOADED_SLICES_SQL,
     "run_summary": Q.RUN_SUMMARY_SQL,
     "quote_snapshot_mismatch": Q.QUOTE_SNAPSHOT_MISMATCH_SQL,
+    "restart_summary": Q.RESTART_SUMMARY_SQL,
 }
 
 SETS = ["sf0.001", "odd", "sf0.01"]

@@ -301,3 +301,47 @@ def quote_snapshot_mismatch(final_polls: DataFrame, consolidated: DataFrame) ->
     return paired.filter(differs).select(
         "code", "trade_date", "snap_chg", "quote_chg", "snap_status", "quote_status"
     )
+
+
+def stopped_runs(landing_runs: DataFrame) -> DataFrame:
+    """Runs that stopped: status 'failed' or no finish time."""
+    return landing_runs.filter(
+        (F.col("status") == "failed") | F.col("finished_at").isNull()
+    ).select("run_id")
+
+
+def restart_summary(landing_runs: DataFrame, quote_rows: DataFrame, universe: DataFrame) -> DataFrame:
+    """Per stopped run: how many universe codes it landed, missed, and got back.
+
+    ``missing_codes`` = universe codes the run never landed;
+    ``restarted_codes`` = those of them that a restart of the run landed;
+    ``still_missing`` = the rest.  Everything is counted from distinct
+    (run, code) pairs that were actually landed, so no run is paired with
+    every code.  The universe size is one number, taken once.
+    """
+    universe_size = universe.count()
+    stopped = stopped_runs(landing_runs)
+    landed = quote_rows.select("run_id", normalise_code("code").alias("code")).distinct()
+    landed = landed.join(universe.select("code"), "code", "left_semi")
+    own = landed.join(stopped, "run_id", "left_semi")
+    restarts = landing_runs.filter(F.col("restart_of").isNotNull()).select("run_id", "restart_of")
+    recovered = (
+        landed.join(restarts, "run_id")
+        .select(F.col("restart_of").alias("run_id"), "code")
+        .join(stopped, "run_id", "left_semi")
+        .join(own, ["run_id", "code"], "left_anti")
+        .distinct()
+    )
+    own_counts = own.groupBy("run_id").agg(F.count("*").alias("landed_codes"))
+    recovered_counts = recovered.groupBy("run_id").agg(F.count("*").alias("restarted_codes"))
+    out = stopped.join(own_counts, "run_id", "left").join(recovered_counts, "run_id", "left")
+    landed_codes = F.coalesce("landed_codes", F.lit(0))
+    restarted_codes = F.coalesce("restarted_codes", F.lit(0))
+    return out.select(
+        "run_id",
+        F.lit(universe_size).alias("universe_codes"),
+        landed_codes.alias("landed_codes"),
+        (F.lit(universe_size) - landed_codes).alias("missing_codes"),
+        restarted_codes.alias("restarted_codes"),
+        (F.lit(universe_size) - landed_codes - restarted_codes).alias("still_missing"),
+    )

@@ -347,6 +347,12 @@ def run_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return A.run_summary(inp.table("landing_runs"), inp.quote_rows)
 
 
+def restart_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per stopped run: universe codes landed, missed, recovered by a restart."""
+    inp = Inputs(spark, base_dir)
+    return A.restart_summary(inp.table("landing_runs"), inp.quote_rows, inp.universe)
+
+
 def run_plan_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each landed slice against the range the refresh rule should have planned."""
     inp = Inputs(spark, base_dir)

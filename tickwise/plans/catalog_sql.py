@@ -684,3 +684,30 @@ STREAM_RUN_MONITOR_SQL = """
 SELECT run_id, count(DISTINCT source_path) AS slices, count(*) AS rows, max(loaded_at) AS last_loaded
 FROM quote_rows GROUP BY run_id
 """
+
+RESTART_SUMMARY_SQL = (
+    "WITH "
+    + LABELLED_CTE
+    + f""",
+universe AS (SELECT DISTINCT code FROM labelled WHERE sector_kind = 'board'),
+stopped AS (SELECT run_id FROM landing_runs WHERE status = 'failed' OR finished_at IS NULL),
+landed AS (
+  SELECT DISTINCT run_id, {_norm('code')} AS code FROM quote_rows
+  WHERE {_norm('code')} IN (SELECT code FROM universe)
+),
+pairs AS (SELECT s.run_id, u.code FROM stopped s CROSS JOIN universe u),
+missing AS (SELECT * FROM pairs p WHERE NOT EXISTS (SELECT 1 FROM landed l WHERE l.run_id = p.run_id AND l.code = p.code)),
+flagged AS (
+  SELECT m.run_id, m.code,
+         EXISTS (SELECT 1 FROM landing_runs r JOIN landed l ON l.run_id = r.run_id
+                 WHERE r.restart_of = m.run_id AND l.code = m.code) AS restarted
+  FROM missing m
+)
+SELECT s.run_id, (SELECT count(*) FROM universe) AS universe_codes,
+       (SELECT count(*) FROM universe) - count(f.code) AS landed_codes,
+       count(f.code) AS missing_codes,
+       count(f.code) FILTER (WHERE f.restarted) AS restarted_codes,
+       count(f.code) FILTER (WHERE NOT f.restarted) AS still_missing
+FROM stopped s LEFT JOIN flagged f ON s.run_id = f.run_id
+GROUP BY s.run_id"""
+)
