@@ -117,3 +117,12 @@ def test_merge_twice_changes_nothing(spark, tmp_path):
     twice = spark_rows(read_quotes_table(spark, table))
     assert_same_rows(once, twice)
     assert_same_rows(once, duck_rows(data_dir("odd"), Q.CONSOLIDATE_QUOTES_SQL))
+
+
+def test_second_merge_rewrites_no_month(spark, tmp_path):
+    rows = Inputs(spark, data_dir("odd")).quote_rows
+    table = str(tmp_path / "quotes")
+    write_quotes_table(consolidate(rows.filter(F.col("loaded_at") < F.lit(DEFAULT_MERGE_CUTOFF))), table)
+    new = rows.filter(F.col("loaded_at") >= F.lit(DEFAULT_MERGE_CUTOFF))
+    assert S.merge_into_quotes(new, table)
+    assert S.merge_into_quotes(new, table) == []

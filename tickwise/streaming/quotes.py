@@ -20,7 +20,14 @@ from tickwise.operators import limits as L
 from tickwise.operators.prepare import prepared_rows
 from tickwise.schemas import CONSOLIDATED, CONSOLIDATED_COLUMNS, QUOTE_ROWS
 from tickwise.sources.quotes_store import FILES_PER_MONTH, month_of
-from tickwise.streaming.tables import existing_partitions, read_if_exists, replace_partitions, touched_values
+from tickwise.streaming.tables import (
+    existing_partitions,
+    overwrite_partitions,
+    read_if_exists,
+    replace_partitions,
+    stage,
+    touched_values,
+)
 
 
 def landed_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet", files_per_batch: int | None = None) -> DataFrame:
@@ -32,7 +39,13 @@ def landed_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet",
 
 
 def merge_into_quotes(batch: DataFrame, table: str) -> list[int]:
-    """Merge raw landed rows into the stored consolidated table; return touched months."""
+    """Merge raw landed rows into the stored consolidated table.
+
+    Only trade months whose rows actually change are rewritten: the merged
+    months are staged, compared with what is stored, and the differing
+    months replace theirs.  Returns those months, so merging the same rows a
+    second time rewrites nothing.
+    """
     spark = batch.sparkSession
     accepted = C.accepted_rows(batch).withColumn("trade_month", month_of())
     months = touched_values(accepted, "trade_month")
@@ -40,18 +53,17 @@ def merge_into_quotes(batch: DataFrame, table: str) -> list[int]:
         return []
     old = existing_partitions(spark, table, "trade_month", months)
     if old is None:
-        merged = C.pick_latest_version(accepted.drop("trade_month"))
-    else:
-        merged = C.merge_versions(old.select(*CONSOLIDATED_COLUMNS), batch)
-    replace_partitions(
-        merged.withColumn("trade_month", month_of()),
-        table,
-        "trade_month",
-        "code",
-        FILES_PER_MONTH,
-        reads_table=old is not None,
-    )
-    return months
+        merged = C.pick_latest_version(accepted.drop("trade_month")).withColumn("trade_month", month_of())
+        overwrite_partitions(merged, table, "trade_month", "code", FILES_PER_MONTH)
+        return months
+    columns = CONSOLIDATED_COLUMNS + ["trade_month"]
+    merged = C.merge_versions(old.select(*CONSOLIDATED_COLUMNS), batch).withColumn("trade_month", month_of())
+    staged = stage(merged.select(*columns), table)
+    changed = touched_values(staged.subtract(old.select(*columns)), "trade_month")
+    if changed:
+        rows = staged.filter(F.col("trade_month").isin(changed))
+        overwrite_partitions(rows, table, "trade_month", "code", FILES_PER_MONTH)
+    return changed
 
 
 def read_quotes(spark: SparkSession, table: str) -> DataFrame:

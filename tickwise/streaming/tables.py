@@ -38,20 +38,15 @@ def existing_partitions(spark: SparkSession, path: str, column: str, values: lis
     return table.filter(F.col(column).isin(values))
 
 
-def replace_partitions(
-    merged: DataFrame, path: str, column: str, key: str, files_per_partition: int = 1, reads_table: bool = True
-) -> None:
-    """Overwrite exactly the partitions of the table that ``merged`` holds.
+def stage(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to the fixed staging folder next to ``path`` and read it back."""
+    staging = f"{path.rstrip('/')}_staging"
+    df.write.mode("overwrite").parquet(staging)
+    return df.sparkSession.read.parquet(staging)
 
-    When ``merged`` was computed from the table itself (``reads_table``), it
-    is staged first so the job never reads the files it replaces.
-    """
-    spark = merged.sparkSession
-    rows = merged
-    if reads_table:
-        staging = f"{path.rstrip('/')}_staging"
-        merged.write.mode("overwrite").parquet(staging)
-        rows = spark.read.parquet(staging)
+
+def overwrite_partitions(rows: DataFrame, path: str, column: str, key: str, files_per_partition: int = 1) -> None:
+    """Overwrite exactly the partitions of the table present in ``rows``."""
     (
         clustered(rows, column, key, files_per_partition)
         .write.mode("overwrite")
@@ -59,3 +54,15 @@ def replace_partitions(
         .partitionBy(column)
         .parquet(path)
     )
+
+
+def replace_partitions(
+    merged: DataFrame, path: str, column: str, key: str, files_per_partition: int = 1, reads_table: bool = True
+) -> None:
+    """Overwrite exactly the partitions of the table that ``merged`` holds.
+
+    When ``merged`` was computed from the table itself (``reads_table``), it
+    is staged first so the job never reads the files it replaces.
+    """
+    rows = stage(merged, path) if reads_table else merged
+    overwrite_partitions(rows, path, column, key, files_per_partition)
