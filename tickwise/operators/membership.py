@@ -1,9 +1,10 @@
 """Sector membership: boards, indexes and industries of each instrument.
 
 The vendor delivers ``constituents`` (code, sector id, short name) and the
-16-row ``sector_labels`` dimension (id, name, kind).  Labels never grow, so
-they are broadcast; everything keyed by code is left to the planner, which
-broadcasts it at run time only when adaptive execution measures it small.
+``sector_labels`` dimension (id, name, kind), a table of a few rows.  No
+join here forces a broadcast: the planner broadcasts the labels because
+their measured size is tiny, and adaptive execution decides at run time for
+everything keyed by code, so a side that turns out large is shuffled instead.
 """
 
 from __future__ import annotations
@@ -32,7 +33,7 @@ def labelled_rows(constituents: DataFrame, sector_labels: DataFrame, kind: str |
         labels = labels.filter(F.col("sector_kind") == kind)
     return constituents.select(
         normalise_code("code").alias("code"), "sector_id", "sec_name", "as_of"
-    ).join(F.broadcast(labels), "sector_id")
+    ).join(labels, "sector_id")
 
 
 def build_membership(constituents: DataFrame, sector_labels: DataFrame) -> DataFrame:
