@@ -7,6 +7,7 @@ reference SQL over the whole input.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import duckdb
@@ -18,6 +19,7 @@ from tickwise.operators.consolidate import consolidate
 from tickwise.plans import catalog_sql as Q
 from tickwise.plans.catalog import DEFAULT_MERGE_CUTOFF
 from tickwise.plans.inputs import DEFAULT_END, DEFAULT_START, Inputs
+from tickwise.schemas import QUOTE_ROWS
 from tickwise.sources.quotes_store import read_quotes_table, write_quotes_table
 from tickwise.streaming import quotes as S
 from tickwise.streaming import snapshots as SN
@@ -79,7 +81,7 @@ def test_stream_market_breadth_applies_corrections(spark, landed, tmp_path):
     out = str(tmp_path / "out")
     allowed = Inputs(spark, data_dir("odd")).allowed
     S.breadth_stream(S.landed_stream(spark, landed, files_per_batch=1), allowed, DEFAULT_START, DEFAULT_END, out)
-    actual = spark.read.parquet(f"{out}/breadth").select("trade_date", "up", "down", "flat", "amount")
+    actual = S.read_breadth(spark, out)
     assert_same_rows(spark_rows(actual), duck_rows(data_dir("odd"), Q.MARKET_BREADTH_SQL))
 
 
@@ -126,3 +128,26 @@ def test_second_merge_rewrites_no_month(spark, tmp_path):
     new = rows.filter(F.col("loaded_at") >= F.lit(DEFAULT_MERGE_CUTOFF))
     assert S.merge_into_quotes(new, table)
     assert S.merge_into_quotes(new, table) == []
+
+
+def test_corrected_away_day_leaves_breadth(spark, tmp_path):
+    utc = dt.timezone.utc
+    day = dt.date(2024, 12, 2)
+    # Made-up landed rows: a trading day, then a later slice restating it as suspended.
+    first = [("000001.SH", day, 1.0e8, 0.5, 10.5, 9.9, 10.2, "交易", 11.0, 0.0,
+              "landing/run_1/000001.SH_20241201_20241202.csv", 1, dt.datetime(2024, 12, 2, 18, tzinfo=utc))]
+    second = [("000001.SH", day, None, 0.0, 10.0, 10.0, 10.0, "停牌", 11.0, 0.0,
+               "landing/run_2/000001.SH_20241201_20241203.csv", 2, dt.datetime(2024, 12, 3, 18, tzinfo=utc))]
+    source = tmp_path / "landed"
+    source.mkdir()
+    allowed = spark.createDataFrame([("000001.SH",)], "code string")
+    out = str(tmp_path / "out")
+    counts = []
+    for i, rows in enumerate([first, second]):
+        written = str(tmp_path / f"written{i}")
+        spark.createDataFrame(rows, QUOTE_ROWS).coalesce(1).write.parquet(written)
+        part = [n for n in os.listdir(written) if n.endswith(".parquet")][0]
+        os.link(os.path.join(written, part), source / f"part-{i}.parquet")
+        S.breadth_stream(S.landed_stream(spark, str(source)), allowed, DEFAULT_START, DEFAULT_END, out)
+        counts.append(S.read_breadth(spark, out).count())
+    assert counts == [1, 0]

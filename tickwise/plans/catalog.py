@@ -519,8 +519,7 @@ def stream_market_breadth(spark: SparkSession, base_dir: str, start=DEFAULT_STAR
     s, e = _window(start, end)
     folder = job_dir(spark, "stream_market_breadth", base_dir, str(s), str(e))
     S.breadth_stream(_quote_stream(spark, base_dir), Inputs(spark, base_dir).allowed, s, e, folder)
-    stored = spark.read.parquet(f"{folder}/breadth")
-    return stored.select("trade_date", "up", "down", "flat", "amount")
+    return S.read_breadth(spark, folder)
 
 
 def stream_limit_up_alerts(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -104,10 +104,12 @@ def consolidate_stream(stream: DataFrame, folder: str) -> None:
 def breadth_stream(stream: DataFrame, allowed: DataFrame, start: dt.date, end: dt.date, folder: str) -> None:
     """Keep ``folder/breadth`` equal to market breadth over the consolidated rows.
 
-    Each batch is merged into ``folder/quotes``; breadth of every touched
-    month is then recomputed from the stored rows and replaces that month,
-    so a re-fetched row replaces its earlier contribution and a day whose
-    last trading row was corrected away disappears.
+    Each batch is merged into ``folder/quotes``; breadth of every month
+    whose rows changed is then recomputed from the stored rows and replaces
+    that month, so a re-fetched row replaces its earlier contribution and a
+    day whose last trading row was corrected away disappears.  Every
+    replaced month also gets one marker row (NULL day), so a month left with
+    no breadth at all is still replaced; ``read_breadth`` drops the markers.
     """
     allowed = allowed.persist()
 
@@ -118,12 +120,24 @@ def breadth_stream(stream: DataFrame, allowed: DataFrame, start: dt.date, end: d
         spark = batch.sparkSession
         stored = spark.read.parquet(f"{folder}/quotes").filter(F.col("trade_month").isin(months))
         daily = B.market_breadth(prepared_rows(stored.drop("trade_month"), allowed, start, end))
-        replace_partitions(daily.withColumn("trade_month", month_of()), f"{folder}/breadth", "trade_month", "trade_date")
+        daily = daily.withColumn("trade_month", month_of())
+        markers = spark.createDataFrame([(m,) for m in months], "trade_month int")
+        for name, dtype in daily.dtypes:
+            if name != "trade_month":
+                markers = markers.withColumn(name, F.lit(None).cast(dtype))
+        rows = daily.unionByName(markers.select(*daily.columns))
+        replace_partitions(rows, f"{folder}/breadth", "trade_month", "trade_date")
 
     run_available(stream, handle, f"{folder}/_checkpoint")
     allowed.unpersist()
 
 
+def read_breadth(spark: SparkSession, folder: str) -> DataFrame:
+    """Market breadth maintained by ``breadth_stream``."""
+    stored = spark.read.parquet(f"{folder}/breadth")
+    return stored.filter(F.col("trade_date").isNotNull()).select("trade_date", "up", "down", "flat", "amount")
+
+
 def alert_stream(stream: DataFrame, allowed: DataFrame, folder: str) -> None:
     """Append one alert per (code, day) the first time a limit-up close lands.
 
