@@ -54,6 +54,7 @@ CASES = {
     "run_summary": Q.RUN_SUMMARY_SQL,
     "quote_snapshot_mismatch": Q.QUOTE_SNAPSHOT_MISMATCH_SQL,
     "restart_summary": Q.RESTART_SUMMARY_SQL,
+    "run_plan_audit": Q.RUN_PLAN_AUDIT_SQL,
 }
 
 SETS = ["sf0.001", "odd", "sf0.01"]

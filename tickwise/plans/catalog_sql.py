@@ -711,3 +711,30 @@ SELECT s.run_id, (SELECT count(*) FROM universe) AS universe_codes,
 FROM stopped s LEFT JOIN flagged f ON s.run_id = f.run_id
 GROUP BY s.run_id"""
 )
+
+# Brute force: the last end of a slice's code is the maximum end over every
+# slice of that code landed strictly earlier.
+RUN_PLAN_AUDIT_SQL = f"""
+WITH windows AS (
+{RUN_WINDOWS_SQL}
+),
+slices AS (
+  SELECT source_path, max(run_id) AS run_id, split_part(regexp_extract(source_path, '[^/]*$'), '_', 1) AS code,
+         {_day("split_part(regexp_extract(source_path, '[^/]*$'), '_', 2)")} AS slice_start,
+         {_day("regexp_extract(source_path, '" + _SLICE_RANGE + "', 2)")} AS slice_end,
+         max(loaded_at) AS loaded_at
+  FROM quote_rows GROUP BY source_path
+),
+audited AS (
+  SELECT s.run_id, s.source_path, s.code, s.slice_start, s.slice_end,
+         (SELECT max(o.slice_end) FROM slices o WHERE o.code = s.code AND o.loaded_at < s.loaded_at) AS last_end,
+         w.start_date, w.end_date
+  FROM slices s JOIN windows w ON s.run_id = w.run_id
+)
+SELECT run_id, source_path, code, slice_start, slice_end, last_end,
+       CASE WHEN last_end IS NULL THEN start_date ELSE least(last_end, start_date) END AS plan_start,
+       CASE WHEN last_end IS NULL THEN end_date ELSE greatest(last_end, end_date) END AS plan_end,
+       slice_start = (CASE WHEN last_end IS NULL THEN start_date ELSE least(last_end, start_date) END)
+       AND slice_end = (CASE WHEN last_end IS NULL THEN end_date ELSE greatest(last_end, end_date) END) AS as_planned
+FROM audited
+"""
