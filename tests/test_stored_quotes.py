@@ -38,3 +38,12 @@ def test_window_prunes_month_partitions(spark, stored):
         catalog.market_breadth(spark, data_dir("odd")).explain(mode="formatted")
     assert "PartitionFilters: [isnotnull(trade_month" in out.getvalue()
     assert "202412" in out.getvalue()
+
+
+def test_stored_table_scan_reads_only_needed_columns(spark, stored):
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        catalog.market_breadth(spark, data_dir("odd")).explain(mode="formatted")
+    schemas = [line for line in out.getvalue().splitlines() if "ReadSchema" in line and "trade_date" in line]
+    assert schemas
+    assert all("source_path" not in line and "low" not in line for line in schemas)
