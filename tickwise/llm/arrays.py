@@ -53,6 +53,21 @@ def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return starts, ends, np.searchsorted(starts, offsets)
 
 
+def characters(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each character in 16 bits, and each row's first one.
+
+    A-Z are lower-cased, digits become 0 and white space a blank; characters
+    beyond the basic plane keep their low bits.
+    """
+    table = np.arange(256, dtype=np.uint8)
+    table[ord("A") : ord("Z") + 1] += 32
+    table[ord("0") : ord("9") + 1] = ord("0")
+    table[0x09:0x0E] = ord(" ")
+    lead = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
+    points = np.frombuffer(table[data].tobytes().decode().encode("utf-32-le"), np.uint32)
+    return points.astype(np.uint64) & np.uint64(0xFFFF), lead[offsets]
+
+
 @cache
 def _powers() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Powers of the base, of its inverse, and a random value for each byte."""

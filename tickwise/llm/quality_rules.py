@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwise.llm import blocks as B
-from tickwise.llm.arrays import covered, mix, pack, rolling, runs, span_hashes, text_bytes, unpack, whole_windows, word_spans
+from tickwise.llm.arrays import characters, covered, mix, pack, rolling, runs, span_hashes, text_bytes, unpack, whole_windows, word_spans
 from tickwise.session import cut_lineage
 
 ORDER = 4
@@ -35,24 +35,9 @@ COUNT_ROWS = 2000
 SYMBOLS = b"#*$%&|<>"
 
 
-def _characters(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each character in ``BITS`` bits, and each row's first one.
-
-    A-Z are lower-cased, digits become 0 and white space a blank; characters
-    beyond the basic plane keep their low bits.
-    """
-    table = np.arange(256, dtype=np.uint8)
-    table[ord("A") : ord("Z") + 1] += 32
-    table[ord("0") : ord("9") + 1] = ord("0")
-    table[0x09:0x0E] = ord(" ")
-    lead = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
-    points = np.frombuffer(table[data].tobytes().decode().encode("utf-32-le"), np.uint32)
-    return points.astype(np.uint64) & np.uint64((1 << BITS) - 1), lead[offsets]
-
-
 def _grams(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The n-gram at each place where one fits, and each row's first among them."""
-    points, bounds = _characters(data, offsets)
+    points, bounds = characters(data, offsets)
     fits = whole_windows(bounds, ORDER)
     grams = np.zeros(len(fits), np.uint64)
     for k in range(ORDER):
