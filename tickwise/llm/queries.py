@@ -11,7 +11,17 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwise.llm import byte_pair_tokens, exact_duplicates, language_id, quality_rules, repeated_passages, secret_scans, simhash_duplicates, source_mixing
+from tickwise.llm import (
+    byte_pair_tokens,
+    exact_duplicates,
+    language_id,
+    quality_rules,
+    repeated_passages,
+    secret_scans,
+    shared_strings,
+    simhash_duplicates,
+    source_mixing,
+)
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 
@@ -63,6 +73,12 @@ def strip_repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
     return rows.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept_text"), 256).alias("kept_sha256"))
 
 
+def strip_shared_strings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Bytes and spans removed as shared, and a digest of what each document keeps."""
+    rows = shared_strings.without_shared_strings(documents(spark, base_dir), length=400)
+    return rows.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def find_secrets(spark: SparkSession, base_dir: str) -> DataFrame:
     """Counts, places and a digest of the secrets in every document."""
     rows = secret_scans.scan_secrets(documents(spark, base_dir))

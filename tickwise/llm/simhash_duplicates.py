@@ -23,7 +23,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwise.llm.arrays import text_bytes
@@ -97,27 +97,28 @@ def close_links(prints: DataFrame, distance: int) -> DataFrame:
         mask = sum(0xFF << 8 * x for x in places)
         choices.append(mask - (1 << 64) if mask >> 63 else mask)
     masks = F.array(*(F.lit(x).cast("long") for x in choices))
+    # the hash stands for the choice and its bytes; if two share it, a list is longer
     listed = prints.select("fingerprint", F.posexplode(masks).alias("choice", "mask")).select(
-        "choice", F.col("fingerprint").bitwiseAND(F.col("mask")).alias("bytes"), "fingerprint"
+        F.xxhash64("choice", F.col("fingerprint").bitwiseAND(F.col("mask"))).alias("list"), "fingerprint"
     )
-    # a list's tiles: pairs of tiles meet in tasks of their own
-    sizes = listed.groupBy("choice", "bytes").agg(F.count("*").alias("n")).filter("n > 1")
-    tiles = F.ceil(F.col("n") / TILE).cast("int")
-    placed = listed.join(sizes, ["choice", "bytes"]).withColumn("tiles", tiles).withColumn(
+    listed = listed.withColumn("n", F.count("*").over(Window.partitionBy("list"))).filter("n > 1")
+    # pairs of a long list's tiles meet in tasks of their own
+    placed = listed.select("list", "fingerprint", F.ceil(F.col("n") / TILE).cast("int").alias("tiles")).withColumn(
         "tile", F.pmod(F.xxhash64("fingerprint"), F.col("tiles")).cast("int")
     )
-    other = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("other")
-    met = placed.select("choice", "bytes", "fingerprint", "tile", other).select(
-        "choice", "bytes", F.least("tile", "other").alias("low"), F.greatest("tile", "other").alias("high"), "tile", "fingerprint"
+    met = placed.select("list", "fingerprint", "tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("other")).select(
+        "list", F.least("tile", "other").alias("low"), F.greatest("tile", "other").alias("high"), "tile", "fingerprint"
     )
 
+    keys = ["list", "low", "high"]
+
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest = None
         for batch in batches:
             table = pa.Table.from_batches([batch])
             rest = pa.concat_tables([rest, table]) if rest is not None else table
-            keys = np.stack([np.asarray(rest[x]).astype(np.int64) for x in ("choice", "bytes", "low", "high")])
-            cuts = np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(axis=0)) + 1
+            values = np.stack([np.asarray(rest[x]).astype(np.int64) for x in keys])
+            cuts = np.flatnonzero((values[:, 1:] != values[:, :-1]).any(axis=0)) + 1
             if len(cuts):
                 yield found(rest.slice(0, cuts[-1]), [0, *cuts])
                 rest = rest.slice(cuts[-1])
@@ -136,7 +137,6 @@ def close_links(prints: DataFrame, distance: int) -> DataFrame:
                 links += _tree(part[side], part[~side] if not side.all() else part, distance)
         return pa.record_batch({"a": pa.array([x for x, _ in links], pa.int64()), "b": pa.array([x for _, x in links], pa.int64())})
 
-    keys = ["choice", "bytes", "low", "high"]
     return met.repartition(*keys).sortWithinPartitions(*keys, "tile").mapInArrow(link, "a long, b long").distinct()
 
 
