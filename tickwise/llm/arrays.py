@@ -8,6 +8,7 @@ with a chance of about one in 2^64.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
@@ -35,6 +36,15 @@ def text_bytes(column: pa.ChunkedArray | pa.Array) -> tuple[np.ndarray, np.ndarr
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def row_slices(offsets: np.ndarray, most: int = 1 << 20) -> Iterator[slice]:
+    """Successive rows with at most ``most`` bytes together, or a single row."""
+    at = 0
+    while at < len(offsets) - 1:
+        end = max(at + 1, int(np.searchsorted(offsets, offsets[at] + most, "right")) - 1)
+        yield slice(at, end)
+        at = end
+
+
 def integers(column: pa.ChunkedArray | pa.Array, null: int) -> np.ndarray:
     return np.asarray(pc.fill_null(column.cast(pa.int64()), null))
 

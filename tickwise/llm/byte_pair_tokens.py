@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickwise.llm import blocks as B
-from tickwise.llm.arrays import ragged, runs, span_hashes, text_bytes
+from tickwise.llm.arrays import ragged, row_slices, runs, span_hashes, text_bytes
 
 # The split pattern that the byte-pair vocabularies were trained with.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -119,7 +119,10 @@ def _numbered(texts: pa.ChunkedArray) -> tuple[np.ndarray, ...]:
     text's words begin among them.
     """
     data, offsets = text_bytes(texts)
-    starts = word_starts(data, offsets)
+    parts = row_slices(offsets)
+    starts = np.concatenate([np.zeros(0, np.int64), *(
+        word_starts(data[offsets[x.start] : offsets[x.stop]], offsets[x.start : x.stop + 1] - offsets[x.start]) + offsets[x.start] for x in parts
+    )])
     lengths = np.diff(np.append(starts, len(data)))
     hashes = span_hashes(data, starts, starts + lengths)
     order, first, numbers = runs(hashes)

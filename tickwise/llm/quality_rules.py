@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwise.llm import blocks as B
-from tickwise.llm.arrays import characters, covered, mix, pack, rolling, runs, span_hashes, text_bytes, unpack, whole_windows, word_spans
+from tickwise.llm.arrays import characters, covered, mix, pack, rolling, row_slices, runs, span_hashes, text_bytes, unpack, whole_windows, word_spans
 from tickwise.session import cut_lineage
 
 ORDER = 4
@@ -45,13 +45,25 @@ def _grams(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return grams[fits], np.concatenate([[0], np.cumsum(fits)])[np.minimum(bounds, len(fits))]
 
 
-def _keys(grams: np.ndarray, bounds: np.ndarray, languages: pa.ChunkedArray) -> np.ndarray:
+def _keys(grams: np.ndarray, bounds: np.ndarray, languages: pa.ChunkedArray | pa.Array) -> np.ndarray:
     """Hash of each n-gram with its row's language."""
     data, offsets = text_bytes(languages)
     seeds = span_hashes(data, offsets[:-1], offsets[1:])
     return mix(grams ^ np.repeat(seeds, np.diff(bounds)))
 
 
+def _slices(rows: pa.Table) -> Iterator[tuple[pa.Table, np.ndarray, np.ndarray]]:
+    """A few rows at a time, with their n-grams' hashes and each row's first."""
+    for part in row_slices(text_bytes(rows["text"])[1]):
+        some = rows.slice(part.start, part.stop - part.start)
+        grams, bounds = _grams(*text_bytes(some["text"]))
+        yield some, _keys(grams, bounds, some["lang"]), bounds
+
+
+def _distinct(rows: pa.Table) -> np.ndarray:
+    return np.unique(np.concatenate([np.zeros(0, np.uint64), *(np.unique(keys) for _, keys, _ in _slices(rows))]))
+
+
 def count_grams(docs: DataFrame) -> DataFrame:
     """(lang, gram, n): how often each language's texts hold each n-gram."""
 
@@ -188,8 +200,7 @@ def scored(docs: DataFrame, model: DataFrame, shards: int) -> DataFrame:
     blocks = B.packed(docs)
 
     def ask(rows: pa.Table) -> pa.Table:
-        grams, bounds = _grams(*text_bytes(rows["text"]))
-        keys = np.unique(_keys(grams, bounds, rows["lang"]))
+        keys = _distinct(rows)
         cuts = B.shard_bounds(keys, shards)
         return pa.table({"shard": pa.array(range(shards), pa.int32()), "keys": pa.array([pack(keys[a:b]) for a, b in zip(cuts, cuts[1:])], pa.binary())})
 
@@ -202,12 +213,13 @@ def scored(docs: DataFrame, model: DataFrame, shards: int) -> DataFrame:
     def score(rows: pa.Table, answers: pa.Table) -> pa.Table:
         answers = answers.sort_by("shard")
         logps = np.concatenate([np.frombuffer(x.as_py(), np.float32) for x in answers["logps"]]).astype(np.float64)
-        grams, bounds = _grams(*text_bytes(rows["text"]))
-        keys = _keys(grams, bounds, rows["lang"])
-        _, _, of = runs(keys)
+        distinct = _distinct(rows)
+        return pa.concat_tables(judge(*part, distinct, logps) for part in _slices(rows))
+
+    def judge(rows: pa.Table, keys: np.ndarray, bounds: np.ndarray, distinct: np.ndarray, logps: np.ndarray) -> pa.Table:
         statistics = text_statistics(rows["text"])
         n_words = statistics["n_words"]
-        mean = _per_row(logps[of], bounds) / np.maximum(n_words, 1)
+        mean = _per_row(logps[np.searchsorted(distinct, keys)], bounds) / np.maximum(n_words, 1)
         unknown = (np.diff(bounds) == 0) | (n_words == 0)
         return pa.table({"doc_id": rows["doc_id"], "lang": rows["lang"]} | statistics | {"word_logp": pa.array(mean, mask=unknown)})
 
