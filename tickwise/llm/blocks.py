@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 
 from tickwise.llm.arrays import mix
 
-BLOCK_BYTES = 12 << 20
+BLOCK_BYTES = 8 << 20
 
 
 def packed(rows: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:

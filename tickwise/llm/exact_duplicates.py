@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickwise.llm.arrays import WHITESPACE, text_bytes
+from tickwise.llm.arrays import WHITESPACE, row_slices, text_bytes
 from tickwise.session import cut_lineage
 
 CHUNK = 4096
@@ -68,9 +68,16 @@ def fingerprint(data: np.ndarray, offsets: np.ndarray, prime: int = PRIME) -> np
     return out
 
 
+def _few_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches cut to little text, which bounds the working memory."""
+    for batch in batches:
+        for x in row_slices(text_bytes(batch["text"])[1]):
+            yield batch.slice(x.start, x.stop - x.start)
+
+
 def _prints(rows: DataFrame, prime: int) -> DataFrame:
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _few_rows(batches):
             data, offsets = normalised(*text_bytes(batch["text"]))
             digests = [hashlib.sha256(data[a:b]).hexdigest() for a, b in zip(offsets, offsets[1:])]
             yield pa.record_batch({
@@ -85,7 +92,7 @@ def _different(rows: DataFrame, members: DataFrame, prime: int) -> DataFrame:
     """Ids among ``members`` whose text is not that of the row to stay."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _few_rows(batches):
             data, offsets = normalised(*text_bytes(batch["text"]))
             own = fingerprint(data, offsets, prime).view(np.int64) == np.asarray(batch["fingerprint"])
             keep_ids, ids, parts = (batch[x].to_pylist() for x in ("keep_id", "doc_id", "parts"))

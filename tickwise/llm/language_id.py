@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tickwise.llm.arrays import characters, mix, text_bytes, whole_windows
 
 BUCKETS = 1 << 16
-ROWS = 1000
+ROWS = 250
 MOST_LANGUAGES = 500
 UNKNOWN = "und"
 

@@ -31,7 +31,6 @@ from tickwise.session import cut_lineage
 
 ORDER = 4
 BITS = 16
-COUNT_ROWS = 2000
 SYMBOLS = b"#*$%&|<>"
 
 
@@ -67,19 +66,22 @@ def _distinct(rows: pa.Table) -> np.ndarray:
 def count_grams(docs: DataFrame) -> DataFrame:
     """(lang, gram, n): how often each language's texts hold each n-gram."""
 
+    def summed(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+        grams, n = (np.concatenate(x) for x in zip(*parts))
+        order, first, _ = runs(grams)
+        return grams[order[first]], np.add.reduceat(n[order], first) if len(first) else n
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, batch.num_rows, COUNT_ROWS):
-                rows = batch.slice(at, COUNT_ROWS)
-                for lang in pc.unique(rows["lang"]):
-                    grams, _ = _grams(*text_bytes(rows.filter(pc.equal(rows["lang"], lang))["text"]))
-                    grams.sort()
-                    first = np.flatnonzero(np.concatenate([[True], grams[1:] != grams[:-1]])[: len(grams)])
-                    yield pa.record_batch({
-                        "lang": pa.repeat(lang, len(first)).cast(pa.string()),
-                        "gram": grams[first].view(np.int64),
-                        "n": np.diff(np.append(first, len(grams))),
-                    })
+            for lang in pc.unique(batch["lang"]):
+                data, offsets = text_bytes(batch.filter(pc.equal(batch["lang"], lang))["text"])
+                parts = []
+                for x in row_slices(offsets):
+                    at = offsets[x.start : x.stop + 1]
+                    grams, _ = _grams(data[at[0] : at[-1]], at - at[0])
+                    parts.append(np.unique(grams, return_counts=True))
+                grams, n = summed(parts)
+                yield pa.record_batch({"lang": pa.repeat(lang, len(grams)).cast(pa.string()), "gram": grams.view(np.int64), "n": n.astype(np.int64)})
 
     return docs.mapInArrow(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
 
@@ -197,7 +199,7 @@ def text_statistics(texts: pa.ChunkedArray) -> dict[str, np.ndarray]:
 
 def scored(docs: DataFrame, model: DataFrame, shards: int) -> DataFrame:
     """Each document's statistics and log-probability of a word on average."""
-    blocks = B.packed(docs)
+    blocks = B.packed(docs, 6 << 20)
 
     def ask(rows: pa.Table) -> pa.Table:
         keys = _distinct(rows)
