@@ -95,7 +95,7 @@ def identify(docs: DataFrame, model: tuple[list[str], np.ndarray], doc_id: str =
             for at in range(0, batch.num_rows, ROWS):
                 part = batch.slice(at, ROWS)
                 buckets, row = _features(part["text"])
-                sums = np.array([np.bincount(row, x[buckets], part.num_rows) for x in columns]).reshape(len(names), part.num_rows)
+                sums = np.array([np.bincount(row, x[buckets], part.num_rows) for x in columns]).reshape(len(names), part.num_rows).astype(np.float64)
                 known = np.asarray(part["lettered"]) & bool(names)
                 best = sums.argmax(axis=0) if names else np.zeros(part.num_rows, int)
                 weight = np.exp(sums - sums.max(axis=0, initial=-np.inf)).sum(axis=0)
