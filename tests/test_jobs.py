@@ -100,5 +100,5 @@ def test_refresh_rerun_fetches_nothing_new(spark, scratch):
     second = spark_rows(catalog.refresh_quotes(spark, base))
     assert sorted(glob.glob(os.path.join(scratch, "**", "landing", "run_*", "*.csv"), recursive=True)) == sorted(landed)
     assert_same_rows(first, second)
-    # After landing, the same window leaves nothing pending.
+    # The listing among the inputs knows nothing of what this refresh landed.
     assert catalog.pending_slices(spark, base).count() > 0

@@ -13,4 +13,4 @@ scan, prune columns and fuse stages.  Jobs that write files live in
 ``tickwise.plans``; streaming variants live in ``tickwise.streaming``.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

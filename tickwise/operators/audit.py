@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickwise.functions import file_code, normalise_code, slice_end, slice_start
+from tickwise.functions import file_code, normalise_code, slice_end, slice_start, utc_date
 from tickwise.operators.consolidate import clean_rows
 from tickwise.operators.ingest import slice_manifest
 from tickwise.operators.prepare import TRADING
@@ -250,16 +250,20 @@ def run_summary(landing_runs: DataFrame, quote_rows: DataFrame) -> DataFrame:
 
 
 def run_plan_audit(landing_runs: DataFrame, quote_rows: DataFrame, windows: DataFrame) -> DataFrame:
-    """Each landed slice of a run next to the range the refresh rule plans.
+    """Each landed slice of a scheduled run next to the range the refresh rule plans.
+
+    A scheduled run's window ends on the day the run starts; ad hoc runs,
+    which fetch older windows and follow no plan, are left out.
 
     The rule plans, for a code and a run window [S, E], the range from the
     earlier of the code's last stored slice end and S to the later of that
     end and E.  The last end is taken over the code's slices landed before
-    this one.  ``as_planned`` is true when the slice is exactly that range;
-    runs whose window arguments do not parse get NULL plans.
+    this one, by runs of either kind.  ``as_planned`` is true when the slice is
+    exactly that range.
     """
     slices = earlier_max(landed_slices(quote_rows), "code", "slice_end")
-    runs = windows.join(landing_runs.select("run_id", "status"), "run_id")
+    started = landing_runs.select("run_id", utc_date("started_at").alias("started_on"))
+    runs = windows.join(started, "run_id").filter(F.col("end_date") == F.col("started_on"))
     audited = slices.join(runs, "run_id")
     last_end = F.col("earlier_max")
     plan_start = F.when(last_end.isNull(), F.col("start_date")).otherwise(F.least(last_end, F.col("start_date")))

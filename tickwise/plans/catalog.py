@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwise.functions import normalise_code
+from tickwise.functions import normalise_code, utc_date
 from tickwise.functions.dates import as_date
 from tickwise.operators import audit as A
 from tickwise.operators import breadth as B
@@ -25,9 +25,11 @@ from tickwise.operators import reports as R
 from tickwise.plans import jobs as J
 from tickwise.plans.inputs import DEFAULT_END, DEFAULT_START, Inputs
 from tickwise.session import job_dir
+from tickwise.sources import csv as CSV
 from tickwise.sources.quotes_store import read_quotes_table, write_quotes_table
 from tickwise.streaming import quotes as S
 from tickwise.streaming import snapshots as SN
+from tickwise.streaming.tables import table_files
 
 # Industry shown by the single-industry report when none is named.
 DEFAULT_INDUSTRY = "信息技术"
@@ -139,7 +141,10 @@ def quote_snapshot_mismatch(spark: SparkSession, base_dir: str) -> DataFrame:
     """Final polls whose change or status disagrees with the consolidated day."""
     inp = Inputs(spark, base_dir)
     snaps = inp.table("snapshots").withColumn("code", normalise_code("code"))
-    return A.quote_snapshot_mismatch(B.last_polls(snaps), inp.consolidated)
+    polls = B.last_polls(snaps)
+    # two dates, so that only the polled days are read and consolidated
+    first, last = snaps.agg(F.min(utc_date("snap_ts")), F.max(utc_date("snap_ts"))).first()
+    return A.quote_snapshot_mismatch(polls, inp.consolidated.filter(F.col("trade_date").between(F.lit(first), F.lit(last))))
 
 
 # ---------------------------------------------------------------- membership
@@ -449,8 +454,13 @@ def export_quotes_csv(spark: SparkSession, base_dir: str) -> DataFrame:
     return J.export_quotes_csv_job(Inputs(spark, base_dir), path)
 
 
-def read_quotes_csv(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Read the exported quote CSV strictly, exporting it first if absent."""
+def read_quotes_csv(spark: SparkSession, base_dir: str, path: str | None = None) -> DataFrame:
+    """Read the quote CSV at ``path``, failing when it is missing.
+
+    Without a path it is the export of ``base_dir``, made first if absent.
+    """
+    if path is not None:
+        return CSV.read_quotes_csv(spark, path)
     path = job_dir(spark, "quotes_csv", base_dir) + "/quotes"
     return J.read_quotes_csv_job(Inputs(spark, base_dir), path)
 
@@ -503,8 +513,12 @@ def refresh_quotes(spark: SparkSession, base_dir: str, start=DEFAULT_REFRESH_STA
 DEFAULT_MERGE_CUTOFF = dt.datetime(2024, 7, 1, tzinfo=dt.timezone.utc)
 
 
+# Most files one micro-batch takes, so that a backlog is worked off in parts.
+FILES_PER_BATCH = 500
+
+
 def _quote_stream(spark: SparkSession, base_dir: str):
-    return S.landed_stream(spark, base_dir, "quote_rows.parquet")
+    return S.landed_stream(spark, *table_files(spark, base_dir, "quote_rows"), FILES_PER_BATCH)
 
 
 def stream_consolidate_quotes(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -539,7 +553,7 @@ def stream_run_monitor(spark: SparkSession, base_dir: str) -> DataFrame:
 def stream_snapshot_breadth(spark: SparkSession, base_dir: str) -> DataFrame:
     """Live breadth and volume per day from intraday polls as they arrive."""
     folder = job_dir(spark, "stream_snapshot_breadth", base_dir)
-    SN.snapshot_breadth_stream(SN.poll_stream(spark, base_dir, "snapshots.parquet"), folder)
+    SN.snapshot_breadth_stream(SN.poll_stream(spark, *table_files(spark, base_dir, "snapshots"), FILES_PER_BATCH), folder)
     return SN.live_breadth(spark, folder)
 
 

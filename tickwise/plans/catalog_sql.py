@@ -729,7 +729,8 @@ audited AS (
   SELECT s.run_id, s.source_path, s.code, s.slice_start, s.slice_end,
          (SELECT max(o.slice_end) FROM slices o WHERE o.code = s.code AND o.loaded_at < s.loaded_at) AS last_end,
          w.start_date, w.end_date
-  FROM slices s JOIN windows w ON s.run_id = w.run_id
+  FROM slices s JOIN windows w ON s.run_id = w.run_id JOIN landing_runs r ON r.run_id = s.run_id
+  WHERE w.end_date = CAST(r.started_at AT TIME ZONE 'UTC' AS DATE)
 )
 SELECT run_id, source_path, code, slice_start, slice_end, last_end,
        CASE WHEN last_end IS NULL THEN start_date ELSE least(last_end, start_date) END AS plan_start,

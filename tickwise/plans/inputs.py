@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickwise.operators import consolidate as C
 from tickwise.operators import membership as M
 from tickwise.operators import prepare as P
-from tickwise.sources.quotes_store import read_quotes_table
+from tickwise.sources.quotes_store import is_made_of, read_quotes_table
 from tickwise.sources.tables import read_table
 
 # Window used by the standard daily reports when no other is given.
@@ -25,7 +25,8 @@ DEFAULT_END = dt.date(2024, 12, 31)
 
 # Session setting naming a stored consolidated quote table (written by the
 # consolidation job).  When set, analytics read it, with partition and
-# column pruning, instead of consolidating the landed rows again.
+# column pruning, instead of consolidating the landed rows again.  Other
+# landed folders than the one it was made of are still consolidated.
 QUOTES_TABLE_KEY = "tickwise.quotes.table"
 
 
@@ -40,7 +41,10 @@ class Inputs:
     def __init__(self, spark: SparkSession, base_dir: str, quotes_table: str | None = None):
         self.spark = spark
         self.base_dir = base_dir
-        self.quotes_table = quotes_table or spark.conf.get(QUOTES_TABLE_KEY, None)
+        stored = spark.conf.get(QUOTES_TABLE_KEY, None)
+        if quotes_table is None and stored and is_made_of(spark, stored, base_dir):
+            quotes_table = stored
+        self.quotes_table = quotes_table
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.base_dir, name)

@@ -29,7 +29,7 @@ from tickwise.sources import csv as CSV
 from tickwise.sources import jdbc as JDBC
 from tickwise.sources import membership_store as MS
 from tickwise.sources import slices as SL
-from tickwise.sources.quotes_store import read_quotes_table, write_quotes_table
+from tickwise.sources.quotes_store import read_quotes_table, write_quotes_table, write_source
 from tickwise.sources.tables import read_table
 
 
@@ -56,6 +56,7 @@ def consolidate_job(spark: SparkSession, base_dir: str, out_dir: str) -> DataFra
     rows = read_table(spark, base_dir, "quote_rows")
     C.quarantined_rows(rows).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
     write_quotes_table(C.consolidate(rows), f"{out_dir}/quotes")
+    write_source(spark, f"{out_dir}/quotes", base_dir)
     return read_quotes_table(spark, f"{out_dir}/quotes")
 
 
@@ -215,13 +216,16 @@ def append_quotes_sql_job(
 def extract_slices_job(inp: Inputs, start: dt.date, end: dt.date, landing: str) -> DataFrame:
     """Cut each pending slice out of the consolidated feed and land it as a named file.
 
-    Returns the landed rows read back from the files.
+    Returns the rows of the files this run landed, read back; files of
+    earlier runs in the same folder are left alone and out of the result.
     """
     manifest = I.slice_manifest(inp.table("slice_files"))
     pending = I.pending_slices(I.refresh_plan(inp.universe, manifest, start, end), manifest)
     rows = I.extract_slices(pending, inp.consolidated)
-    SL.land_slice_files(rows, landing).write.format("noop").mode("overwrite").save()
-    back = SL.read_slice_files(inp.spark, landing)
+    written = materialise(SL.land_slice_files(rows, landing), f"{landing.rstrip('/')}_written")
+    names = written.select(F.substring_index("path", "/", -1).alias("name"))
+    back = SL.read_slice_files(inp.spark, landing).withColumn("name", F.substring_index("source_path", "/", -1))
+    back = back.join(names, "name", "left_semi")
     return back.select(
         "code",
         "plan_start",
@@ -244,7 +248,8 @@ def refresh_job(inp: Inputs, start: dt.date, end: dt.date, out_dir: str) -> Data
     The feed is the consolidated quote table of ``inp``.  Slices are landed
     under ``out_dir/landing/run_<id>``, where ``<id>`` follows the largest
     known run id; slices landed by an earlier refresh into ``out_dir`` count
-    as stored, so a rerun fetches nothing new.  The rebuilt consolidated
+    as stored, so a rerun fetches only what its new plan adds: a code whose
+    last slice ended before the window is planned from a later end then.  The rebuilt consolidated
     table, over the landed rows and every new slice, is written to
     ``out_dir/quotes`` and returned.
     """

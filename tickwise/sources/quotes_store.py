@@ -1,42 +1,50 @@
 """The stored consolidated quote table: Parquet partitioned by trade month.
 
-Before writing, rows are hash-partitioned on the trade month plus a bucket
-of the code, so each month is written by ``files_per_month`` tasks as that
-many files, instead of every task writing a small file into every month.
-Hashing needs no sampling pass over the input (range partitioning would run
-the whole consolidation twice), and no bucket is hot: after consolidation a
-code has at most one row per day, so a month holds at most 31 rows of it.
+Before writing, rows are gathered by trade month with Spark's rebalance hint:
+each month goes to as many tasks, and files, as its size asks for
+(``spark.sql.adaptive.advisoryPartitionSizeInBytes``), instead of every task
+writing a small file into every month.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwise.operators.consolidate import with_trade_month
 from tickwise.schemas import CONSOLIDATED_COLUMNS
 
-# Files written per month folder; raise it so that a month's files stay near
-# a few hundred megabytes at the data's scale.
-FILES_PER_MONTH = 4
 
+def clustered(rows: DataFrame, partition_col: str, key: str) -> DataFrame:
+    """Rows laid out for a partitioned write: files by size, sorted inside."""
+    return rows.hint("rebalance", F.col(partition_col)).sortWithinPartitions(partition_col, key)
 
-def clustered(rows: DataFrame, partition_col: str, key: str, files_per_partition: int) -> DataFrame:
-    """Rows laid out for a partitioned write: few files per partition, sorted inside."""
-    bucket = F.pmod(F.xxhash64(key), F.lit(files_per_partition))
-    return rows.repartition(F.col(partition_col), bucket).sortWithinPartitions(partition_col, key)
 
-
-def write_quotes_table(consolidated: DataFrame, path: str, files_per_month: int = FILES_PER_MONTH) -> None:
-    """Replace the whole stored table with ``consolidated``."""
+def write_quotes_table(consolidated: DataFrame, path: str) -> None:
+    """Replace the whole stored table, months that are gone included."""
     (
-        clustered(with_trade_month(consolidated), "trade_month", "code", files_per_month)
+        clustered(with_trade_month(consolidated), "trade_month", "code")
         .write.mode("overwrite")
+        .option("partitionOverwriteMode", "static")
         .partitionBy("trade_month")
         .parquet(path)
     )
 
 
+def write_source(spark: SparkSession, path: str, base_dir: str) -> None:
+    """Note beside the stored table which landed folder it was made of."""
+    spark.range(1).select(F.lit(base_dir.rstrip("/")).alias("base_dir")).write.mode("overwrite").parquet(f"{path}_source")
+
+
+def is_made_of(spark: SparkSession, path: str, base_dir: str) -> bool:
+    """Whether the stored table at ``path`` was made of ``base_dir``."""
+    try:
+        return spark.read.parquet(f"{path.rstrip('/')}_source").first().base_dir == base_dir.rstrip("/")
+    except AnalysisException:
+        return False
+
+
 def read_quotes_table(spark: SparkSession, path: str, with_month: bool = False) -> DataFrame:
     """Read the stored table; ``trade_month`` is kept for partition pruning."""
     df = spark.read.parquet(path)

@@ -19,7 +19,7 @@ from tickwise.operators import consolidate as C
 from tickwise.operators import limits as L
 from tickwise.operators.prepare import prepared_rows
 from tickwise.schemas import CONSOLIDATED, CONSOLIDATED_COLUMNS, QUOTE_ROWS
-from tickwise.sources.quotes_store import FILES_PER_MONTH, month_of
+from tickwise.sources.quotes_store import month_of
 from tickwise.streaming.tables import (
     existing_partitions,
     overwrite_partitions,
@@ -54,7 +54,7 @@ def merge_into_quotes(batch: DataFrame, table: str) -> list[int]:
     old = existing_partitions(spark, table, "trade_month", months)
     if old is None:
         merged = C.pick_latest_version(accepted.drop("trade_month")).withColumn("trade_month", month_of())
-        overwrite_partitions(merged, table, "trade_month", "code", FILES_PER_MONTH)
+        overwrite_partitions(merged, table, "trade_month", "code")
         return months
     columns = CONSOLIDATED_COLUMNS + ["trade_month"]
     merged = C.merge_versions(old.select(*CONSOLIDATED_COLUMNS), batch).withColumn("trade_month", month_of())
@@ -62,7 +62,7 @@ def merge_into_quotes(batch: DataFrame, table: str) -> list[int]:
     changed = touched_values(staged.subtract(old.select(*columns)), "trade_month")
     if changed:
         rows = staged.filter(F.col("trade_month").isin(changed))
-        overwrite_partitions(rows, table, "trade_month", "code", FILES_PER_MONTH)
+        overwrite_partitions(rows, table, "trade_month", "code")
     return changed
 
 
@@ -105,7 +105,8 @@ def breadth_stream(stream: DataFrame, allowed: DataFrame, start: dt.date, end: d
     """Keep ``folder/breadth`` equal to market breadth over the consolidated rows.
 
     Each batch is merged into ``folder/quotes``; breadth of every month
-    whose rows changed is then recomputed from the stored rows and replaces
+    the batch touches (changed or not, as a batch replayed after a crash
+    changes nothing more) is then recomputed from the stored rows and replaces
     that month, so a re-fetched row replaces its earlier contribution and a
     day whose last trading row was corrected away disappears.  Every
     replaced month also gets one marker row (NULL day), so a month left with
@@ -114,7 +115,8 @@ def breadth_stream(stream: DataFrame, allowed: DataFrame, start: dt.date, end: d
     allowed = allowed.persist()
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        months = merge_into_quotes(batch, f"{folder}/quotes")
+        merge_into_quotes(batch, f"{folder}/quotes")
+        months = touched_values(C.accepted_rows(batch).select(month_of().alias("trade_month")), "trade_month")
         if not months:
             return
         spark = batch.sparkSession
@@ -164,34 +166,23 @@ def alert_stream(stream: DataFrame, allowed: DataFrame, folder: str) -> None:
 
 
 def run_monitor_stream(stream: DataFrame, folder: str) -> None:
-    """Keep per-(run, slice) landing counts current in ``folder/slices``.
+    """Store what each batch landed per run and slice in ``folder/slices``.
 
-    A streaming aggregate keeps the running count and latest landing time of
-    every (run, source path) in Spark's state store; each batch's updated
-    keys replace their rows in the run partitions they touch.
+    Batch N writes its own counts to ``slices/batch_id=N`` with overwrite, so
+    a replayed batch changes nothing, and no state grows with the runs.
     """
-    counts = stream.groupBy("run_id", "source_path").agg(
-        F.count("*").alias("rows"), F.max("loaded_at").alias("last_loaded")
-    )
 
-    def handle(updates: DataFrame, batch_id: int) -> None:
-        spark = updates.sparkSession
-        updates = updates.persist()
-        runs = touched_values(updates, "run_id")
-        old = existing_partitions(spark, f"{folder}/slices", "run_id", runs)
-        merged = updates
-        if old is not None:
-            kept = old.join(updates.select("run_id", "source_path"), ["run_id", "source_path"], "left_anti")
-            merged = kept.select(*updates.columns).unionByName(updates)
-        replace_partitions(merged, f"{folder}/slices", "run_id", "source_path")
-        updates.unpersist()
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        counts = batch.groupBy("run_id", "source_path").agg(F.count("*").alias("rows"), F.max("loaded_at").alias("last_loaded"))
+        counts.write.mode("overwrite").parquet(f"{folder}/slices/batch_id={batch_id}")
 
-    run_available(counts, handle, f"{folder}/_checkpoint", output_mode="update")
+    run_available(stream, handle, f"{folder}/_checkpoint")
 
 
 def run_progress(spark: SparkSession, folder: str) -> DataFrame:
     """Per run: slices and rows landed so far and the latest landing time."""
-    slices = spark.read.parquet(f"{folder}/slices")
+    batches = spark.read.parquet(f"{folder}/slices")
+    slices = batches.groupBy("run_id", "source_path").agg(F.sum("rows").alias("rows"), F.max("last_loaded").alias("last_loaded"))
     return slices.groupBy("run_id").agg(
         F.count("*").alias("slices"), F.sum("rows").alias("rows"), F.max("last_loaded").alias("last_loaded")
     )

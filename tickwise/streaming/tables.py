@@ -18,11 +18,27 @@ from pyspark.sql import functions as F
 from tickwise.sources.quotes_store import clustered
 
 
+def table_files(spark: SparkSession, base_dir: str, name: str) -> tuple[str, str]:
+    """Folder and file pattern that a stream over a landed table reads.
+
+    The table is a folder of Parquet files or a single one; a missing table
+    raises.
+    """
+    path = f"{base_dir.rstrip('/')}/{name}.parquet"
+    files = spark.read.parquet(path).inputFiles()
+    if len(files) == 1 and files[0].endswith(f"/{name}.parquet"):
+        return base_dir, f"{name}.parquet"
+    return path, "*.parquet"
+
+
 def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
+    """The stored table, or None when nothing was stored yet; other errors stay."""
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
 
 
 def touched_values(df: DataFrame, column: str) -> list:
@@ -45,10 +61,10 @@ def stage(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(staging)
 
 
-def overwrite_partitions(rows: DataFrame, path: str, column: str, key: str, files_per_partition: int = 1) -> None:
+def overwrite_partitions(rows: DataFrame, path: str, column: str, key: str) -> None:
     """Overwrite exactly the partitions of the table present in ``rows``."""
     (
-        clustered(rows, column, key, files_per_partition)
+        clustered(rows, column, key)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(column)
@@ -56,13 +72,11 @@ def overwrite_partitions(rows: DataFrame, path: str, column: str, key: str, file
     )
 
 
-def replace_partitions(
-    merged: DataFrame, path: str, column: str, key: str, files_per_partition: int = 1, reads_table: bool = True
-) -> None:
+def replace_partitions(merged: DataFrame, path: str, column: str, key: str, reads_table: bool = True) -> None:
     """Overwrite exactly the partitions of the table that ``merged`` holds.
 
     When ``merged`` was computed from the table itself (``reads_table``), it
     is staged first so the job never reads the files it replaces.
     """
     rows = stage(merged, path) if reads_table else merged
-    overwrite_partitions(rows, path, column, key, files_per_partition)
+    overwrite_partitions(rows, path, column, key)
