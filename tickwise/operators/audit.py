@@ -4,7 +4,7 @@ Raw landed rows can hold one heavily re-fetched code with a large share of
 all rows.  Every audit here therefore either aggregates before it shuffles
 (partial aggregation combines copies in each task) or works on consolidated
 rows, where a code has at most one row per calendar day.  Windows that order
-a code's slices by landing time are split by landing day first, so a busy
+a code's slices by landing time are split by landing hour first, so a busy
 code's slices spread over many tasks.
 """
 
