@@ -36,7 +36,7 @@ def text_bytes(column: pa.ChunkedArray | pa.Array) -> tuple[np.ndarray, np.ndarr
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def row_slices(offsets: np.ndarray, most: int = 1 << 20) -> Iterator[slice]:
+def row_slices(offsets: np.ndarray, most: int = 1 << 18) -> Iterator[slice]:
     """Successive rows with at most ``most`` bytes together, or a single row."""
     at = 0
     while at < len(offsets) - 1:
