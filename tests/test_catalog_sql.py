@@ -32,6 +32,7 @@ CASES = {
     "streak_rows": Q.STREAK_ROWS_SQL,
     "limit_up_streaks": Q.LIMIT_UP_STREAKS_SQL,
     "streak_ladder": Q.STREAK_LADDER_SQL,
+    "limit_up_follow_through": Q.LIMIT_UP_FOLLOW_THROUGH_SQL,
     "daily_limit_summary": Q.DAILY_LIMIT_SUMMARY_SQL,
     "limit_ups_per_industry": Q.LIMIT_UPS_PER_INDUSTRY_SQL,
     "single_limit_ups_per_industry": Q.SINGLE_LIMIT_UPS_PER_INDUSTRY_SQL,
@@ -51,6 +52,7 @@ CASES = {
     "suspension_spells": Q.SUSPENSION_SPELLS_SQL,
     "late_slices": Q.LATE_SLICES_SQL,
     "unloaded_slices": Q.UNLOADED_SLICES_SQL,
+    "superseded_slices": Q.SUPERSEDED_SLICES_SQL,
     "run_summary": Q.RUN_SUMMARY_SQL,
     "quote_snapshot_mismatch": Q.QUOTE_SNAPSHOT_MISMATCH_SQL,
     "restart_summary": Q.RESTART_SUMMARY_SQL,

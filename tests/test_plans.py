@@ -47,3 +47,9 @@ def test_no_python_in_any_analytic_query(spark):
     for name in ["industry_breadth", "limit_up_streaks", "coverage_gaps", "late_slices", "restated_quotes"]:
         plan = plan_of(getattr(catalog, name)(spark, data_dir("sf0.001")))
         assert not any(node in plan for node in PYTHON_NODES), name
+
+
+def test_missing_start_is_thirty_days_before_the_end(spark):
+    base = data_dir("sf0.001")
+    given = sorted(catalog.trading_days(spark, base, start="20241115", end="20241215").collect())
+    assert given and sorted(catalog.trading_days(spark, base, start=None, end="20241215").collect()) == given

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwise.functions import file_code, normalise_code, slice_end, slice_start, utc_date
-from tickwise.operators.consolidate import clean_rows
+from tickwise.operators.consolidate import clean_rows, supplying_paths
 from tickwise.operators.ingest import slice_manifest
 from tickwise.operators.prepare import TRADING
 from tickwise.schemas import QUOTE_MEASURES
@@ -218,6 +218,32 @@ def unloaded_slices(slice_files: DataFrame, quote_rows: DataFrame) -> DataFrame:
     return paths.filter(F.col("listed") & ~F.col("loaded")).select("path", *cols)
 
 
+def superseded_slices(quote_rows: DataFrame, slice_files: DataFrame) -> DataFrame:
+    """Landed slices that supply no consolidated row, with their rows and size.
+
+    They can be archived: consolidating the other slices alone gives the same
+    table.  Landed rows, chosen versions and the file listing are stacked and
+    grouped by path, so copies of a path combine before the shuffle.
+    """
+    def part(df: DataFrame, path: str, rows=0, supplied=0, size=None) -> DataFrame:
+        return df.select(
+            F.col(path).alias("path"),
+            F.lit(rows).cast("long").alias("rows"),
+            F.lit(supplied).alias("supplied"),
+            (F.lit(None) if size is None else F.col(size)).cast("long").alias("size_bytes"),
+        )
+
+    stacked = (
+        part(quote_rows, "source_path", rows=1)
+        .unionByName(part(supplying_paths(quote_rows), "source_path", supplied=1))
+        .unionByName(part(slice_files, "path", size="size_bytes"))
+    )
+    per_path = stacked.groupBy("path").agg(
+        F.sum("rows").alias("rows"), F.max("supplied").alias("supplied"), F.max("size_bytes").alias("size_bytes")
+    )
+    return per_path.filter((F.col("rows") > 0) & (F.col("supplied") == 0)).select("path", "rows", "size_bytes")
+
+
 def run_summary(landing_runs: DataFrame, quote_rows: DataFrame) -> DataFrame:
     """Per run: slices, rows and codes landed and the landing time span.
 

@@ -88,6 +88,16 @@ def consolidate(rows: DataFrame) -> DataFrame:
     return pick_latest_version(accepted_rows(rows))
 
 
+def supplying_paths(rows: DataFrame) -> DataFrame:
+    """(source_path) of the chosen version of every code and day.
+
+    The choice never depends on the measures, so none of them is read.
+    """
+    version = F.struct(slice_end_key("source_path").alias("slice_end"), F.col("source_path"))
+    keys = accepted_rows(rows.select("code", "trade_date", "source_path"))
+    return keys.groupBy("code", "trade_date").agg(F.max(version).alias("v")).select("v.source_path")
+
+
 def with_trade_month(df: DataFrame) -> DataFrame:
     """Add the storage partition column ``trade_month`` (yyyyMM as int)."""
     return df.withColumn(

@@ -19,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickwise.operators.prepare import TRADING
+
 LIMIT_UP = 1
 
 
@@ -67,15 +69,16 @@ def single_limit_ups(prepared: DataFrame, industry: DataFrame) -> DataFrame:
     return singles.join(industry, "code").select("code", "trade_date", "sector")
 
 
-def limit_runs(prepared: DataFrame) -> DataFrame:
+def limit_runs(prepared: DataFrame, *carried: str) -> DataFrame:
     """Every prepared row with its run bookkeeping.
 
     Columns: code, trade_date, is_limit, run_key, next_date (the code's next
     row day), code_limit_ups, and for limit-up rows streak_start,
-    streak_length and height (position inside its run, 1 for the first).
+    streak_length and height (position inside its run, 1 for the first), and
+    the ``carried`` columns of ``prepared``.
     """
     by_code = Window.partitionBy("code").orderBy("trade_date")
-    rows = prepared.select("code", "trade_date", is_limit_up().alias("is_limit"))
+    rows = prepared.select("code", "trade_date", is_limit_up().alias("is_limit"), *carried)
     rows = rows.withColumn(
         "run_key",
         F.sum(F.when(F.col("is_limit"), 0).otherwise(1)).over(
@@ -98,6 +101,7 @@ def limit_runs(prepared: DataFrame) -> DataFrame:
         F.when(F.col("is_limit"), F.min(limit_day).over(run)).alias("streak_start"),
         F.when(F.col("is_limit"), F.count_if("is_limit").over(run).cast("int")).alias("streak_length"),
         F.when(F.col("is_limit"), F.count_if("is_limit").over(run_ordered).cast("int")).alias("height"),
+        *carried,
     )
 
 
@@ -132,6 +136,28 @@ def streak_ladder(runs: DataFrame) -> DataFrame:
     )
 
 
+def limit_up_follow_through(prepared: DataFrame) -> DataFrame:
+    """Per limit-up height, what the code's next row brought.
+
+    ``followed`` limit-up rows have a next row that traded; ``continued`` of
+    them were followed by another limit-up.  ``mean_return`` is the mean change
+    from close to next close, over rows where both are known.
+    """
+    by_code = Window.partitionBy("code").orderBy("trade_date")
+    following = F.lead(F.struct("trade_status", "limit_flag", "close")).over(by_code)
+    runs = limit_runs(prepared.withColumn("following", following), "close", "following")
+    change = F.when(F.col("close") > 0, F.col("following.close") / F.col("close") - 1)
+    return (
+        runs.filter(F.col("is_limit") & (F.col("following.trade_status") == TRADING))
+        .groupBy("height")
+        .agg(
+            F.count("*").alias("followed"),
+            F.count_if(F.col("following.limit_flag") == LIMIT_UP).alias("continued"),
+            F.avg(change).alias("mean_return"),
+        )
+    )
+
+
 def daily_limit_summary(prepared: DataFrame) -> DataFrame:
     """Per day: limit-ups, broken limits and the share of touches that held."""
     daily = prepared.groupBy("trade_date").agg(

@@ -39,7 +39,8 @@ DEFAULT_SNAPSHOT_DAY = dt.date(2024, 12, 31)
 
 
 def _window(start, end) -> tuple[dt.date, dt.date]:
-    return as_date(start), as_date(end)
+    """The window's dates; a missing end is today, a missing start 30 days before the end."""
+    return P.resolve_window(start, end)
 
 
 # ---------------------------------------------------------------- consolidation
@@ -214,6 +215,15 @@ def streak_ladder(spark: SparkSession, base_dir: str, start=DEFAULT_START, end=D
     return L.streak_ladder(L.limit_runs(Inputs(spark, base_dir).prepared(s, e)))
 
 
+def limit_up_follow_through(spark: SparkSession, base_dir: str, start=None, end=None, run_day=DEFAULT_END) -> DataFrame:
+    """Per limit-up height, how often another limit-up followed and the mean return.
+
+    A missing end is ``run_day``, a missing start 30 days before the end.
+    """
+    s, e = P.resolve_window(start, end, run_day)
+    return L.limit_up_follow_through(Inputs(spark, base_dir).prepared(s, e))
+
+
 def daily_limit_summary(spark: SparkSession, base_dir: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
     """Per day: limit-ups, broken limits and the share of touches that held."""
     s, e = _window(start, end)
@@ -346,6 +356,12 @@ def unloaded_slices(spark: SparkSession, base_dir: str) -> DataFrame:
     return A.unloaded_slices(inp.table("slice_files"), inp.quote_rows)
 
 
+def superseded_slices(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Landed slices that later fetches have fully replaced."""
+    inp = Inputs(spark, base_dir)
+    return A.superseded_slices(inp.quote_rows, inp.table("slice_files"))
+
+
 def run_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per refresh run: slices, rows, codes and landing times."""
     inp = Inputs(spark, base_dir)

@@ -301,6 +301,19 @@ STREAK_LADDER_SQL = (
     PREPARED_CTE + _RUNS + "SELECT trade_date, height, count(*) AS codes FROM runs GROUP BY trade_date, height"
 )
 
+LIMIT_UP_FOLLOW_THROUGH_SQL = (
+    PREPARED_CTE
+    + _RUNS
+    + """, following AS (
+  SELECT code, trade_date, close, lead(trade_status) OVER w AS next_status, lead(limit_flag) OVER w AS next_flag,
+         lead(close) OVER w AS next_close
+  FROM prepared WINDOW w AS (PARTITION BY code ORDER BY trade_date)
+)
+SELECT height, count(*) AS followed, count(*) FILTER (WHERE next_flag = 1) AS continued,
+       avg(CASE WHEN close > 0 THEN next_close / close - 1 END) AS mean_return
+FROM runs JOIN following USING (code, trade_date) WHERE next_status = '交易' GROUP BY height"""
+)
+
 DAILY_LIMIT_SUMMARY_SQL = (
     PREPARED_CTE
     + """, daily AS (
@@ -543,6 +556,15 @@ SELECT path, code, start_date, end_date, size_bytes FROM manifest
 WHERE path NOT IN (SELECT source_path FROM quote_rows)"""
 )
 
+SUPERSEDED_SLICES_SQL = (
+    "WITH "
+    + CONSOLIDATED_CTE
+    + """
+SELECT source_path AS path, count(*) AS rows,
+       (SELECT max(f.size_bytes) FROM slice_files f WHERE f.path = source_path) AS size_bytes
+FROM quote_rows WHERE source_path NOT IN (SELECT source_path FROM consolidated) GROUP BY source_path"""
+)
+
 RUN_SUMMARY_SQL = f"""
 WITH landed AS (
   SELECT run_id, count(DISTINCT source_path) AS slices, count(*) AS rows, count(DISTINCT {_norm('code')}) AS codes,
