@@ -8,7 +8,7 @@ for each shard of the hash space.  Documents look their n-grams up there block
 by block, so no task and no driver ever holds the whole model, however large
 the corpus makes it.
 
-A document is rejected when its perplexity for each word lies outside its
+A document is rejected when its perplexity for each character lies outside its
 language's band.  The band reaches a number of interquartile ranges of the
 log-perplexity to both sides of the median, and further for short texts, whose
 perplexity scatters more: above are garbled and symbol-ridden texts, below
@@ -64,12 +64,19 @@ def _distinct(rows: pa.Table) -> np.ndarray:
 
 
 def count_grams(docs: DataFrame) -> DataFrame:
-    """(lang, gram, n): how often each language's texts hold each n-gram."""
+    """(lang, gram, n): after how many different characters, or the start of a
+    text, each language holds each n-gram.  Copies of a text add nothing."""
 
-    def summed(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-        grams, n = (np.concatenate(x) for x in zip(*parts))
-        order, first, _ = runs(grams)
-        return grams[order[first]], np.add.reduceat(n[order], first) if len(first) else n
+    def distinct(grams: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        order, first, _ = runs(mix(grams) ^ before)
+        return grams[order[first]], before[order[first]]
+
+    def preceded(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        points, bounds = characters(data, offsets)
+        before = np.concatenate([np.zeros(1, np.uint64), points])[:-1]
+        before[bounds[:-1][bounds[:-1] < len(before)]] = 0
+        fits = whole_windows(bounds, ORDER)
+        return distinct(_grams(data, offsets)[0], before[: len(fits)][fits])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -78,12 +85,11 @@ def count_grams(docs: DataFrame) -> DataFrame:
                 parts = []
                 for x in row_slices(offsets):
                     at = offsets[x.start : x.stop + 1]
-                    grams, _ = _grams(data[at[0] : at[-1]], at - at[0])
-                    parts.append(np.unique(grams, return_counts=True))
-                grams, n = summed(parts)
-                yield pa.record_batch({"lang": pa.repeat(lang, len(grams)).cast(pa.string()), "gram": grams.view(np.int64), "n": n.astype(np.int64)})
+                    parts.append(preceded(data[at[0] : at[-1]], at - at[0]))
+                grams, before = distinct(*(np.concatenate(x) for x in zip(*parts)))
+                yield pa.record_batch({"lang": pa.repeat(lang, len(grams)).cast(pa.string()), "gram": grams.view(np.int64), "before": before.astype(np.int32)})
 
-    return docs.mapInArrow(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
+    return docs.mapInArrow(count, "lang string, gram long, before int").groupBy("lang", "gram").agg(F.count_distinct("before").alias("n"))
 
 
 def _low(gram: Column, characters: int) -> Column:
@@ -198,7 +204,7 @@ def text_statistics(texts: pa.ChunkedArray) -> dict[str, np.ndarray]:
 
 
 def scored(docs: DataFrame, model: DataFrame, shards: int) -> DataFrame:
-    """Each document's statistics and log-probability of a word on average."""
+    """Each document's statistics and log-probability of a character on average."""
     blocks = B.packed(docs, 6 << 20)
 
     def ask(rows: pa.Table) -> pa.Table:
@@ -221,31 +227,35 @@ def scored(docs: DataFrame, model: DataFrame, shards: int) -> DataFrame:
     def judge(rows: pa.Table, keys: np.ndarray, bounds: np.ndarray, distinct: np.ndarray, logps: np.ndarray) -> pa.Table:
         statistics = text_statistics(rows["text"])
         n_words = statistics["n_words"]
-        mean = _per_row(logps[np.searchsorted(distinct, keys)], bounds) / np.maximum(n_words, 1)
+        mean = _per_row(logps[np.searchsorted(distinct, keys)], bounds) / np.maximum(np.diff(bounds), 1)
         unknown = (np.diff(bounds) == 0) | (n_words == 0)
-        return pa.table({"doc_id": rows["doc_id"], "lang": rows["lang"]} | statistics | {"word_logp": pa.array(mean, mask=unknown)})
+        data, offsets = text_bytes(rows["text"])
+        text_hash = span_hashes(data, offsets[:-1], offsets[1:])
+        return pa.table({"doc_id": rows["doc_id"], "lang": rows["lang"]} | statistics | {"char_logp": pa.array(mean, mask=unknown), "text_hash": text_hash.view(np.int64)})
 
     questions = B.ask(blocks, ask, "block long, shard int, keys binary")
     answers = questions.groupBy("shard").cogroup(model.groupBy("shard")).applyInArrow(look_up, "block long, shard int, logps binary")
     kind = docs.schema["doc_id"].dataType.simpleString()
     return B.finish(
         blocks, answers, score,
-        f"doc_id {kind}, lang string, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, word_logp double",
+        f"doc_id {kind}, lang string, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, char_logp double, text_hash long",
     )
 
 
 def quality_verdicts(
     docs: DataFrame, doc_id: str = "doc_id", text: str = "text", lang: str = "lang",
     least_words: int = 20, most_repeated: float = 0.3,
-    reach: float = 5.0, short: int = 200,
+    reach: float = 5.0, short: int = 200, least_spread: float = 0.1,
 ) -> DataFrame:
     """One row for each document: its statistics, perplexity, band and verdict.
 
     ``base_failed``: fewer than ``least_words`` words, or more than the share
     ``most_repeated`` of them in repeated windows of eight.  ``kept`` is false
     then, or if the perplexity lies outside the band: ``reach`` interquartile
-    ranges around the median, times the square root of ``short`` over the
-    number of words for texts with fewer words than that.  A null text has no
+    ranges around the median and at least ``least_spread`` in log-perplexity,
+    times the square root of ``short`` over the number of words for texts with
+    fewer words than that.  Quartiles are those of the distinct texts that pass
+    the base rules, so copies do not narrow the band.  A null text has no
     words; a null language is a language of its own; a text too short for an
     n-gram has no perplexity and only the base rules judge it.  Repeated rows
     are judged alike.  An empty table gives no rows.
@@ -257,17 +267,19 @@ def quality_verdicts(
     counts = cut_lineage(count_grams(docs))
     model = cut_lineage(sorted_arrays(kneser_ney(counts), shards))
     rows = cut_lineage(scored(docs, model, shards))
-    quartiles = F.percentile_approx("word_logp", [0.25, 0.5, 0.75], 10_000).alias("q")
-    bands = rows.groupBy("lang").agg(quartiles).select("lang", F.col("q")[1].alias("median"), (reach * (F.col("q")[2] - F.col("q")[0])).alias("spread"))
-    spread = F.col("spread") * F.sqrt(F.greatest(F.lit(1.0), F.lit(short) / F.greatest("n_words", F.lit(1))))
     failed = (F.col("n_words") < least_words) | (F.col("n_repeat_words") > most_repeated * F.col("n_words"))
+    distinct = rows.filter(~failed).groupBy("lang", "text_hash").agg(F.first("char_logp").alias("char_logp"))
+    quartiles = F.percentile_approx("char_logp", [0.25, 0.5, 0.75], 10_000).alias("q")
+    width = F.greatest(reach * (F.col("q")[2] - F.col("q")[0]), F.lit(least_spread))
+    bands = distinct.groupBy("lang").agg(quartiles).select("lang", F.col("q")[1].alias("median"), width.alias("spread"))
+    spread = F.col("spread") * F.sqrt(F.greatest(F.lit(1.0), F.lit(short) / F.greatest("n_words", F.lit(1))))
     within = F.coalesce(F.col("perplexity").between(F.col("least_perplexity"), F.col("most_perplexity")), F.lit(True))
     return (
         rows.join(bands, "lang", "left")
-        .withColumn("perplexity", F.exp(-F.col("word_logp")))
+        .withColumn("perplexity", F.exp(-F.col("char_logp")))
         .withColumn("least_perplexity", F.exp(-F.col("median") - spread))
         .withColumn("most_perplexity", F.exp(spread - F.col("median")))
-        .drop("word_logp", "median", "spread")
+        .drop("char_logp", "text_hash", "median", "spread")
         .withColumn("base_failed", failed)
         .withColumn("kept", ~F.col("base_failed") & within)
     )
