@@ -2,8 +2,9 @@
 
 Documents fall into cells of source, language and topic.  The cells' token
 weights are raked: scaled in turn so that each dimension's totals meet its
-targets, until all do.  A document is then sampled with the probability that
-turns its cell's tokens into that weight.
+targets, until all do.  A document is then sampled with a probability in
+proportion to its cell's weight for each token.  A budget of tokens sets the
+scale; cells too rare for their weight are taken whole.
 """
 
 from __future__ import annotations
@@ -55,13 +56,26 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = 1e-
     return state.select(*cells.columns, "weight")
 
 
+def probabilities(weights: DataFrame, budget: float) -> DataFrame:
+    """``weights`` with ``probability``: min(1, scale * weight / tokens), where
+    the scale makes the expected tokens the share ``budget`` of all."""
+    rate = F.col("weight") / F.col("tokens")
+    whole = Window.partitionBy(F.lit(0))
+    rarest = whole.orderBy(rate.desc()).rowsBetween(Window.unboundedPreceding, -1)
+    rest = whole.orderBy(rate.desc()).rowsBetween(0, Window.unboundedFollowing)
+    # the scale if exactly the cells before this one are taken whole; the largest is the one that holds
+    scale = F.try_divide(budget * F.sum("tokens").over(whole) - F.coalesce(F.sum("tokens").over(rarest), F.lit(0)), F.sum("weight").over(rest))
+    return weights.withColumn("scale", scale).withColumn("probability", F.least(F.lit(1.0), F.max("scale").over(whole) * rate)).drop("scale")
+
+
 def mix_sources(docs: DataFrame, topic: Column, doc_id: str = "doc_id", text: str = "text", source: str = "source", lang: str = "lang",
-                power: float = 0.9, seed: int = 11) -> DataFrame:
+                power: float = 0.9, budget: float = 0.8, seed: int = 11) -> DataFrame:
     """``docs`` with topic, n_tokens, probability and sampled.
 
     Targets are the tempered token shares of each source, language and topic.
-    Probabilities are as large as they can be with none above 1, so that the
-    sample's expected tokens meet the targets without repeating a document.
+    The sample's expected tokens are the share ``budget`` of all.  No document
+    is repeated: a cell with fewer tokens than its target is taken whole and
+    the others fill the budget in proportion to their targets.
     The draw is a hash of the id, the same on every run.  A null source,
     language or topic is a value of its own; a text without words costs
     nothing and is sampled.  Columns of ``docs`` named like the new ones are
@@ -74,8 +88,7 @@ def mix_sources(docs: DataFrame, topic: Column, doc_id: str = "doc_id", text: st
     rows = docs.select(*columns, n_tokens.alias("n_tokens"), *(x.alias(name) for x, name in zip(named, cell)))
     cells = cut_lineage(rows.groupBy(*cell).agg(F.sum("n_tokens").alias("tokens")))
     weights = rake(cells.filter("tokens > 0"), {x: tempered(cells, x, power) for x in cell})
-    rate = F.col("weight") / F.col("tokens")
-    rates = weights.withColumn("probability", rate / F.max(rate).over(Window.partitionBy(F.lit(0)))).select(*cell, "probability")
+    rates = probabilities(weights, budget).select(*cell, "probability")
     draw = F.pmod(F.xxhash64(F.col(doc_id), F.lit(seed)), F.lit(1 << 40)) / F.lit(float(1 << 40))
     return (
         rows.join(cut_lineage(rates), cell, "left")
