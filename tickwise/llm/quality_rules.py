@@ -9,10 +9,9 @@ by block, so no task and no driver ever holds the whole model, however large
 the corpus makes it.
 
 A document is rejected when its perplexity for each character lies outside its
-language's band.  The band reaches a number of interquartile ranges of the
-log-perplexity to both sides of the median, and further for short texts, whose
-perplexity scatters more: above are garbled and symbol-ridden texts, below
-repetitive ones.
+language's band around the median.  Log-perplexity is a mean over a text, so
+short texts scatter more, by one over the square root of their length, and the
+band widens with them.  Outside lie garbled, repetitive and symbol-ridden texts.
 """
 
 from __future__ import annotations
@@ -245,20 +244,22 @@ def scored(docs: DataFrame, model: DataFrame, shards: int) -> DataFrame:
 def quality_verdicts(
     docs: DataFrame, doc_id: str = "doc_id", text: str = "text", lang: str = "lang",
     least_words: int = 20, most_repeated: float = 0.3,
-    reach: float = 5.0, short: int = 200, least_spread: float = 0.1,
+    reach: float = 3.5, apart: float = 0.02, least_scatter: float = 0.25,
 ) -> DataFrame:
     """One row for each document: its statistics, perplexity, band and verdict.
 
     ``base_failed``: fewer than ``least_words`` words, or more than the share
     ``most_repeated`` of them in repeated windows of eight.  ``kept`` is false
-    then, or if the perplexity lies outside the band: ``reach`` interquartile
-    ranges around the median and at least ``least_spread`` in log-perplexity,
-    times the square root of ``short`` over the number of words for texts with
-    fewer words than that.  Quartiles are those of the distinct texts that pass
-    the base rules, so copies do not narrow the band.  A null text has no
-    words; a null language is a language of its own; a text too short for an
-    n-gram has no perplexity and only the base rules judge it.  Repeated rows
-    are judged alike.  An empty table gives no rows.
+    then, or if the log-perplexity is further from its language's median than
+    ``reach`` times the scatter of texts with that many words.  The scatter
+    combines ``apart``, by which texts of any length differ, with that of a
+    single word over the square root of their number.  The latter and the
+    median are fitted to the distinct texts that pass the base rules, so
+    copies do not narrow the band; a word's scatter is at least
+    ``least_scatter``.  A null text has no words; a null language is a language
+    of its own; a text too short for an n-gram has no perplexity and only the
+    base rules judge it.  Repeated rows are judged alike.  An empty table gives
+    no rows.
     """
     docs = docs.select(
         F.col(doc_id).alias("doc_id"), F.coalesce(F.col(lang).cast("string"), F.lit("")).alias("lang"), F.col(text).cast("string").alias("text")
@@ -268,18 +269,20 @@ def quality_verdicts(
     model = cut_lineage(sorted_arrays(kneser_ney(counts), shards))
     rows = cut_lineage(scored(docs, model, shards))
     failed = (F.col("n_words") < least_words) | (F.col("n_repeat_words") > most_repeated * F.col("n_words"))
-    distinct = rows.filter(~failed).groupBy("lang", "text_hash").agg(F.first("char_logp").alias("char_logp"))
-    quartiles = F.percentile_approx("char_logp", [0.25, 0.5, 0.75], 10_000).alias("q")
-    width = F.greatest(reach * (F.col("q")[2] - F.col("q")[0]), F.lit(least_spread))
-    bands = distinct.groupBy("lang").agg(quartiles).select("lang", F.col("q")[1].alias("median"), width.alias("spread"))
-    spread = F.col("spread") * F.sqrt(F.greatest(F.lit(1.0), F.lit(short) / F.greatest("n_words", F.lit(1))))
+    distinct = rows.filter(~failed).groupBy("lang", "text_hash").agg(F.first("char_logp").alias("char_logp"), F.first("n_words").alias("n"))
+    medians = distinct.groupBy("lang").agg(F.percentile_approx("char_logp", 0.5, 10_000).alias("median"))
+    deviation = F.abs(F.col("char_logp") - F.col("median")) * F.sqrt("n")
+    # the median deviation of a normal distribution is 1 / 1.4826 of its standard one
+    scatter = F.greatest(1.4826 * F.percentile_approx(deviation, 0.5, 10_000), F.lit(least_scatter))
+    bands = distinct.join(medians, "lang").groupBy("lang").agg(F.first("median").alias("median"), scatter.alias("scatter"))
+    spread = reach * F.sqrt(apart**2 + F.pow("scatter", F.lit(2)) / F.greatest("n_words", F.lit(1)))
     within = F.coalesce(F.col("perplexity").between(F.col("least_perplexity"), F.col("most_perplexity")), F.lit(True))
     return (
         rows.join(bands, "lang", "left")
         .withColumn("perplexity", F.exp(-F.col("char_logp")))
         .withColumn("least_perplexity", F.exp(-F.col("median") - spread))
         .withColumn("most_perplexity", F.exp(spread - F.col("median")))
-        .drop("char_logp", "text_hash", "median", "spread")
+        .drop("char_logp", "text_hash", "median", "scatter")
         .withColumn("base_failed", failed)
         .withColumn("kept", ~F.col("base_failed") & within)
     )
