@@ -3,6 +3,11 @@
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the one
 before it kept.  ``run`` stores every stage's result in the shared folder and
 reads it back for the next, so a lost executor costs one stage at most.
+
+Verdicts belong to rows, not ids: a row without an id, or with one that another
+text has too, is judged like any other.  Exact dedup leaves one row of those
+that repeat.  Of equal or similar texts the one with the smallest id stays, and
+one without an id only where none has one.
 """
 
 from __future__ import annotations
@@ -14,27 +19,42 @@ from tickwise.llm import byte_pair_tokens, exact_duplicates, quality_rules, quer
 from tickwise.session import cut_lineage
 
 
+def _with_key(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``row``, a hash of all their columns and of which are null."""
+    return docs.withColumn("row", F.xxhash64(*(x for name in docs.columns for x in (F.col(name), F.isnull(name)))))
+
+
+def _first_of_each(rows: DataFrame, groups: DataFrame, group: str) -> DataFrame:
+    """The key of the row to stay in each of ``groups`` (doc_id, ``group``), whose doc_id is a row's key."""
+    ids = rows.select("row", F.col("doc_id").alias("id"))
+    order = F.struct(F.isnull("id").alias("missing"), "id", "row")
+    return groups.select(F.col("doc_id").alias("row"), group).distinct().join(ids.distinct(), "row").groupBy(group).agg(F.min(order)["row"].alias("row"))
+
+
 def quality_rules_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality rules keep."""
-    kept = quality_rules.quality_verdicts(docs).filter("kept")
-    return docs.join(kept.select("doc_id"), "doc_id", "left_semi")
+    rows = _with_key(docs)
+    kept = quality_rules.quality_verdicts(rows, doc_id="row").filter("kept")
+    return rows.join(kept.select(F.col("doc_id").alias("row")), "row", "left_semi").select(*docs.columns)
 
 
 def exact_dedup_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each text."""
-    kept = exact_duplicates.exact_duplicates(docs).filter("kept")
-    return docs.join(kept.select("doc_id"), "doc_id", "left_semi")
+    rows = _with_key(docs)
+    kept = _first_of_each(rows, exact_duplicates.exact_duplicates(rows, doc_id="row"), "text_sha256")
+    return rows.join(kept, "row", "left_semi").dropDuplicates(["row"]).select(*docs.columns)
 
 
 def near_dedup_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near duplicates."""
-    kept = simhash_duplicates.near_duplicates(docs, shingle=4, distance=4).filter("doc_id = component_id")
-    return docs.join(kept.select("doc_id"), "doc_id", "left_semi")
+    rows = _with_key(docs)
+    kept = _first_of_each(rows, simhash_duplicates.near_duplicates(rows, doc_id="row", shingle=4, distance=4), "component_id")
+    return rows.join(kept, "row", "left_semi").select(*docs.columns)
 
 
 def mixing_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The sample whose sources, languages and topics have their target weights."""
-    mixed = source_mixing.mix_sources(docs, queries.topic(F.col("text")))
+    mixed = source_mixing.mix_sources(_with_key(docs), queries.topic(F.col("text")), doc_id="row")
     return mixed.filter("sampled").select(*docs.columns)
 
 
