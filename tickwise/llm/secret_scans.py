@@ -28,7 +28,9 @@ TOKEN = r"[A-Za-z0-9+/_=-]{20,}"
 # character frequencies that ordinary words show in it.
 ENCODINGS = [
     ("hex", r"^([0-9a-f]+|[0-9A-F]+)$", "0123456789abcdef", 0.13),
+    ("letters", r"^([A-Za-z]?[a-z]+|[A-Z]+)$", "abcdefghijklmnopqrstuvwxyz", 0.066),
     ("base32", r"^[A-Z2-7]+=*$", "abcdefghijklmnopqrstuvwxyz234567", 0.066),
+    ("base36", r"^([a-z0-9]+|[A-Z0-9]+)$", "abcdefghijklmnopqrstuvwxyz0123456789", 0.066),
     ("base64", r"", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/", 0.066),
 ]
 EMPTY = "array<struct<start:int,rank:int,end:int,kind:string,token:string>>"
@@ -95,9 +97,13 @@ def _disorder(x: Column) -> Column:
     high = F.size(F.filter(codes, lambda y: y * 2 > k))
     expected = 2 * high * (n - high) / n
     runs = (turns - expected) / F.sqrt(F.greatest(expected * (expected - 1) / (n - 1), F.lit(1e-9)))
-    middle = (k + 1) / 2
-    products = F.aggregate(pairs, F.lit(0.0), lambda total, y: total + (y["a"] - middle) * (y["b"] - middle))
-    serial = products / (k * k - 1) * 12 / F.sqrt(n - 1)
+    # sums about the token's own mean, in one pass each
+    total = F.aggregate(codes, F.lit(0.0), lambda s, y: s + y)
+    mean = total / n
+    variance = F.aggregate(codes, F.lit(0.0), lambda s, y: s + y * y) / n - mean * mean
+    products = F.aggregate(pairs, F.lit(0.0), lambda s, y: s + y["a"] * y["b"])
+    ends = 2 * total - F.element_at(codes, 1) - F.element_at(codes, -1)
+    serial = (products - mean * ends + (n - 1) * mean * mean) / F.greatest(variance, F.lit(1e-9)) / F.sqrt(n - 1)
     return (F.abs(runs) < 3) & (F.abs(serial) < 3)
 
 
@@ -132,8 +138,8 @@ def scan_secrets(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", fa
     rows = docs.select(F.col(doc_id).alias("doc_id"), forms.alias("forms"), spans(content, TOKEN, "random", len(FORMS)).alias("tokens"))
     free = F.filter(
         "tokens",
-        # words in plain letters and numbers are not encoded
-        lambda x: ~x["token"].rlike(r"^([A-Za-z]?[a-z]+|[0-9=_/+-]+)$")
+        # plain numbers are not encoded
+        lambda x: ~x["token"].rlike(r"^[0-9=_/+-]+$")
         & ~F.exists("forms", lambda y: (y["start"] < x["end"]) & (x["start"] < y["end"])),
     )
     coded = F.transform(free, lambda x: F.struct(x.alias("span"), _codes(x["token"]).alias("coded")))
