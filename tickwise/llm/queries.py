@@ -21,6 +21,7 @@ from tickwise.llm import (
     shared_strings,
     simhash_duplicates,
     source_mixing,
+    vector_search,
 )
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
@@ -106,3 +107,9 @@ def identify_languages(spark: SparkSession, base_dir: str) -> DataFrame:
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
     model = language_id.train(docs.filter(~held_out).select("lang", "text"))
     return language_id.identify(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten highest inner products of every hundredth vector with all others."""
+    vectors = spark.read.parquet(f"{base_dir}/embeddings.parquet")
+    return vector_search.top_products(vectors, vectors.filter("vec_id % 100 = 0"), k=10, scale=1024.0)
