@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -37,3 +39,29 @@ def test_near_copies_leave_the_smallest_id(spark, rows):
     text = " ".join(words(9, 3000))
     near = spark.createDataFrame([(None, text), (4, text + " more"), (2, text + " again")], "doc_id long, text string")
     assert ids(corpus_pipeline.near_dedup_stage(spark, near, "")) == [2]
+
+
+def test_columns_keep_their_names_and_values(spark, rows):
+    """Also those called like a column that a stage works with."""
+    named = rows.withColumns({x: F.lit(f"{x} ") for x in ("row", "ROW_", "number", "topic", "n_tokens", "mix_lang", "sampled", "draw", "kept")})
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        found = stage(spark, named, "")
+        assert found.columns == named.columns, name
+        assert {x["row"] + x["topic"] + x["mix_lang"] + x["draw"] for x in found.collect()} <= {"row topic mix_lang draw "}
+
+
+def test_empty_tables_and_null_texts_pass_through(spark, rows):
+    none = rows.withColumn("text", F.lit(None).cast("string"))
+    for name, stage in corpus_pipeline.STAGES:
+        assert stage(spark, rows.limit(0), "").isEmpty(), name
+    assert ids(corpus_pipeline.exact_dedup_stage(spark, none, "")) == ids(corpus_pipeline.near_dedup_stage(spark, none, "")) == [3]
+    assert corpus_pipeline.quality_rules_stage(spark, none, "").isEmpty()
+
+
+def test_only_the_tokens_stay_stored(spark, rows, scratch, tmp_path):
+    prose = rows.withColumn("n_chars", F.length("text"))
+    prose.write.parquet(f"{tmp_path}/documents.parquet")
+    tokens = corpus_pipeline.run(spark, str(tmp_path))
+    assert 0 < tokens.count() <= 4
+    left = {x.relative_to(scratch).parts[:2] for x in Path(scratch).rglob("*.parquet")}
+    assert left == {("tickwise", "corpus_pipeline")} and len(list(Path(scratch).glob("tickwise/corpus_pipeline/*/*"))) == 1

@@ -175,7 +175,7 @@ def text_statistics(texts: pa.ChunkedArray) -> dict[str, np.ndarray]:
     breaks = np.flatnonzero(data == ord("\n"))
     line_starts = np.unique(np.concatenate([offsets[:-1], breaks + 1]))
     line_starts = line_starts[line_starts < len(data)]
-    line_ends = np.minimum(np.append(line_starts[1:], len(data)), len(data))
+    line_ends = np.append(line_starts[1:], len(data))[: len(line_starts)]
     line_ends = line_ends - (data[line_ends - 1] == ord("\n"))
     words_before = np.searchsorted(starts, line_starts)
     worded = np.searchsorted(starts, line_ends) > words_before
