@@ -10,6 +10,9 @@ from __future__ import annotations
 
 import hashlib
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,6 +20,8 @@ from tickwise import __version__
 
 OUTPUT_DIR_KEY = "tickwise.output.dir"
 
+_lineage_folder: ContextVar[str | None] = ContextVar("lineage_folder", default=None)
+
 
 def shared_root(spark: SparkSession) -> str:
     """The shared folder jobs write under; raises when none is configured."""
@@ -52,11 +57,36 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     a plan would otherwise recompute for each of several consumers.
     """
     spark = df.sparkSession
-    path = f"{shared_root(spark)}/tickwise/_lineage/{uuid.uuid4().hex}"
+    path = f"{_lineage_folder.get() or _new_folder(spark)}/{uuid.uuid4().hex}"
     df.write.parquet(path)
     return spark.read.parquet(path)
 
 
+def _new_folder(spark: SparkSession) -> str:
+    return f"{shared_root(spark)}/tickwise/_lineage"
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Removes what ``cut_lineage`` writes inside the block when the block ends.
+
+    Results that are still to be read must be stored before that.
+    """
+    folder = f"{_new_folder(spark)}/{uuid.uuid4().hex}"
+    token = _lineage_folder.set(folder)
+    try:
+        yield
+    finally:
+        _lineage_folder.reset(token)
+        remove_folder(spark, folder)
+
+
+def remove_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that this run has made, wherever Spark can write."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def local_session(cores: int = 8, shuffle_partitions: int = 8) -> SparkSession:
     """A local session with the settings the library is designed for."""
     spark = (
