@@ -24,8 +24,19 @@ from tickwise.llm import byte_pair_tokens, exact_duplicates, quality_rules, quer
 from tickwise.session import cut_lineage, remove_folder, shared_root, temporary_tables
 
 
+# Texts pass between Spark and Python in batches of this size, for which both
+# hold buffers: at Spark's own 64 MB they take up much of an executor.
+BATCH_BYTES = "4m"
+
+
+def _small_batches(spark: SparkSession) -> None:
+    """Lower the session's batch size, which then holds for the stage's result too."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+
+
 def _numbered(docs: DataFrame) -> tuple[DataFrame, str]:
     """``docs`` with a number for each row, stored so that it stays the same, and its column's name."""
+    _small_batches(docs.sparkSession)
     number = "row"
     while number.lower() in (x.lower() for x in docs.columns):
         number += "_"
@@ -81,6 +92,7 @@ def mixing_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def tokens_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of each document, checked by decoding them."""
+    _small_batches(spark)
     table = queries.ranks()
     tokens = byte_pair_tokens.decode(byte_pair_tokens.encode(docs, table), table)
     return tokens.select("doc_id", "n_tokens", "ids", F.sha2("decoded", 256).alias("text_sha256"))
