@@ -14,6 +14,7 @@ CASES = {
     "prepared_quotes": Q.PREPARED_QUOTES_SQL,
     "price_direction": Q.PRICE_DIRECTION_SQL,
     "market_breadth": Q.MARKET_BREADTH_SQL,
+    "breadth_revisions": Q.BREADTH_REVISIONS_SQL,
     "index_breadth": Q.INDEX_BREADTH_SQL,
     "industry_breadth": Q.INDUSTRY_BREADTH_SQL,
     "industry_totals": Q.INDUSTRY_TOTALS_SQL,

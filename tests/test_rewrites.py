@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import shutil
+from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -40,8 +41,10 @@ def overwrite_mode(spark, request):
 @pytest.fixture(scope="module")
 def folders(spark, tmp_path_factory):
     """The smallest tables with the streamed ones as folders of several files."""
-    base = str(tmp_path_factory.mktemp("tables") / "base")
-    shutil.copytree(data_dir("sf0.001"), base, ignore=shutil.ignore_patterns("quote_rows*", "snapshots*"))
+    base = str(tmp_path_factory.mktemp("tables"))
+    for path in Path(data_dir("sf0.001")).glob("*.parquet"):
+        if path.stem not in ("quote_rows", "snapshots"):
+            shutil.copyfile(path, f"{base}/{path.name}")  # not the mode, which may forbid writing
     for name in ("quote_rows", "snapshots"):
         read_table(spark, data_dir("sf0.001"), name).repartition(3).write.parquet(f"{base}/{name}.parquet")
     return base

@@ -22,6 +22,7 @@ from tickwise.operators import limits as L
 from tickwise.operators import membership as M
 from tickwise.operators import prepare as P
 from tickwise.operators import reports as R
+from tickwise.operators import revisions as V
 from tickwise.plans import jobs as J
 from tickwise.plans.inputs import DEFAULT_END, DEFAULT_START, Inputs
 from tickwise.session import job_dir
@@ -77,6 +78,12 @@ def market_breadth(spark: SparkSession, base_dir: str, start=DEFAULT_START, end=
     return B.market_breadth(Inputs(spark, base_dir).prepared(s, e))
 
 
+def breadth_revisions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each day's breadth as it stood after every landing that changed it."""
+    inp = Inputs(spark, base_dir)
+    return V.breadth_revisions(inp.quote_rows, inp.allowed)
+
+
 def index_breadth(spark: SparkSession, base_dir: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
     """Daily breadth of index members."""
     s, e = _window(start, end)

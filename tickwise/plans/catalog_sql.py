@@ -761,3 +761,42 @@ SELECT run_id, source_path, code, slice_start, slice_end, last_end,
        AND slice_end = (CASE WHEN last_end IS NULL THEN end_date ELSE greatest(last_end, end_date) END) AS as_planned
 FROM audited
 """
+
+
+# Market breadth computed anew from the rows landed by the end of each landing day.
+BREADTH_REVISIONS_SQL = (
+    "WITH "
+    + CLEAN_ROWS_CTE
+    + ","
+    + LABELLED_CTE
+    + """,
+allowed AS (
+  SELECT code FROM labelled WHERE sector_kind = 'industry'
+  GROUP BY code HAVING NOT bool_or(sec_name IS NULL OR contains(sec_name, 'ST'))
+),
+landed AS (
+  SELECT *, CAST(epoch_us(loaded_at) // 86400000000 AS BIGINT) AS landed_day
+  FROM clean_rows WHERE code IN (SELECT code FROM allowed)
+),
+days AS (SELECT DISTINCT landed_day AS as_of FROM landed),
+versions AS (
+  SELECT d.as_of, l.*, row_number() OVER (
+           PARTITION BY d.as_of, code, trade_date
+           ORDER BY slice_end DESC NULLS LAST, source_path DESC, amt DESC NULLS LAST, chg DESC NULLS LAST,
+                    high DESC NULLS LAST, low DESC NULLS LAST, close DESC NULLS LAST, trade_status DESC NULLS LAST,
+                    limit_up_price DESC NULLS LAST, limit_flag DESC NULLS LAST) AS rn
+  FROM days d JOIN landed l ON l.landed_day <= d.as_of
+),
+breadth AS (
+  SELECT trade_date, as_of, count(*) FILTER (WHERE t AND chg > 0) AS up, count(*) FILTER (WHERE t AND chg < 0) AS down,
+         count(*) FILTER (WHERE t AND chg = 0) AS flat,
+         CAST(coalesce(sum(floor(coalesce(amt, 0) / 1e6 + 0.5)) FILTER (WHERE t), 0) AS BIGINT) AS cents
+  FROM (SELECT *, coalesce(trade_status = '交易', false) AS t FROM versions WHERE rn = 1)
+  GROUP BY trade_date, as_of
+),
+steps AS (
+  SELECT *, lag((up, down, flat, cents)) OVER (PARTITION BY trade_date ORDER BY as_of) AS before FROM breadth
+)
+SELECT trade_date, CAST(DATE '1970-01-01' + CAST(as_of AS INTEGER) AS DATE) AS as_of, up, down, flat, cents / 100.0 AS amount
+FROM steps WHERE (up, down, flat, cents) <> coalesce(before, (0, 0, 0, 0))"""
+)

@@ -1,13 +1,19 @@
-"""The stored membership tables: one per kind, plus a build-once cache."""
+"""The stored membership tables: one per kind, a build-once cache, and lists kept as CSV."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
+from tickwise.functions import normalise_code
 from tickwise.operators.membership import BOARD, INDEX, INDUSTRY
+from tickwise.sources.csv import read_files_by_header
 
 KINDS = (BOARD, INDEX, INDUSTRY)
+LIST_COLUMNS = StructType([StructField(x, StringType()) for x in ("code", "sec_name", "sector")])
 
 
 def write_membership_tables(membership: DataFrame, folder: str) -> None:
@@ -30,3 +36,15 @@ def store_once(spark: SparkSession, membership: DataFrame, path: str) -> DataFra
     """
     membership.write.mode("ignore").parquet(path)
     return spark.read.parquet(path)
+
+
+def read_membership_csv(spark: SparkSession, files: dict[str, str]) -> DataFrame:
+    """(code, sec_name, sector, kind) from CSV lists, ``files`` giving each kind's file or folder.
+
+    The lists may be exports or kept by hand: their columns stand in any order,
+    beside others.  Codes are normalised; names and sectors stay as written, and
+    a missing name stays apart from an empty one.  Equal rows count once.
+    """
+    lists = [read_files_by_header(spark, path, LIST_COLUMNS).withColumn("kind", F.lit(kind)) for kind, path in files.items()]
+    rows = reduce(DataFrame.unionByName, lists)
+    return rows.select(normalise_code("code").alias("code"), "sec_name", "sector", "kind").distinct()
