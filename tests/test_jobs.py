@@ -3,14 +3,17 @@ exist, and reruns behave (overwrite, build-once, no refetch)."""
 
 from __future__ import annotations
 
+import datetime as dt
 import glob
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.conftest import assert_same_rows, data_dir, duck_rows, spark_rows
 from tickwise.plans import catalog
 from tickwise.plans import catalog_sql as Q
+from tickwise.sources import report_store as RS
 
 JOB_CASES = {
     "consolidate_quotes": Q.CONSOLIDATE_QUOTES_SQL,
@@ -50,10 +53,19 @@ def test_report_table_matches_reference_sql(spark, name, table_set):
     assert_same_rows(actual, duck_rows(base, READ_ONLY_CASES[name]))
 
 
+BREADTH_OUTPUTS = ["market_breadth", "index_breadth", "industry_breadth", "industry_totals",
+                   "limit_ups_per_industry", "single_limit_ups_per_industry", "streak_days_per_industry"]
+LIMIT_OUTPUTS = ["limit_up_rows", "single_limit_ups", "streak_rows", "limit_up_report"]
+
+
+def saved_files(scratch, name):
+    return glob.glob(os.path.join(scratch, "**", "20241201_20241231", "*", f"{name}_20241231", "*.csv"), recursive=True)
+
+
 def test_breadth_report_writes_every_output(spark, scratch):
     catalog.breadth_report(spark, data_dir("sf0.001"))
-    for name in ["market_breadth", "index_breadth", "industry_breadth", "industry_totals", "limit_counts_per_industry"]:
-        files = glob.glob(os.path.join(scratch, "**", "20241201_20241231", name, "*.csv"), recursive=True)
+    for name in BREADTH_OUTPUTS:
+        files = saved_files(scratch, name)
         assert files, name
         with open(files[0], encoding="utf-8") as f:
             assert f.readline().strip(), name
@@ -61,11 +73,36 @@ def test_breadth_report_writes_every_output(spark, scratch):
 
 def test_daily_report_writes_both_reports(spark, scratch):
     catalog.daily_report(spark, data_dir("sf0.001"))
-    names = ["market_breadth", "index_breadth", "industry_breadth", "industry_totals",
-             "limit_counts_per_industry", "limit_up_rows", "single_limit_ups", "streak_rows"]
-    for name in names:
-        files = glob.glob(os.path.join(scratch, "**", "20241201_20241231", name, "*.csv"), recursive=True)
-        assert files, name
+    for name in BREADTH_OUTPUTS + LIMIT_OUTPUTS:
+        assert saved_files(scratch, name), name
+
+
+@pytest.mark.parametrize("report, outputs", [("breadth_report", BREADTH_OUTPUTS), ("limit_up_report", LIMIT_OUTPUTS)])
+def test_listed_files_hold_the_rows_of_their_queries(spark, scratch, report, outputs):
+    base = data_dir("odd")
+    listed = {x.output: x for x in getattr(catalog, f"{report}_files")(spark, base).collect()}
+    assert set(listed) == set(outputs)
+    for name, x in listed.items():
+        assert x.file_name == f"{name}_20241231" and x.row_count == getattr(catalog, name)(spark, base).count(), name
+    again = getattr(catalog, f"{report}_files")(spark, base).collect()
+    assert {x.output: x for x in again} == listed
+    # a window before the first quote: every output is saved, without rows
+    none = getattr(catalog, f"{report}_files")(spark, base, "20000101", "20000131").collect()
+    assert {x.output: x.row_count for x in none} == dict.fromkeys(outputs, 0)
+    assert {x.file_name[-8:] for x in none} == {"20000131"}
+
+
+def test_a_crashed_run_leaves_the_old_report(spark, tmp_path):
+    day, folder = dt.date(2024, 1, 2), str(tmp_path)
+    with pytest.raises(RS.MissingReport):
+        RS.saved_outputs(spark, folder)
+    for n in (3, 4):
+        with RS.saving(spark, folder, day) as report:
+            report.save("x", spark.range(n).withColumn("text", F.lit("two\nlines")))
+        with pytest.raises(RuntimeError), RS.saving(spark, folder, day) as report:
+            report.save("x", spark.range(100))
+            raise RuntimeError("lost")
+        assert [tuple(x) for x in RS.saved_outputs(spark, folder).collect()] == [("x", "x_20240102", n)]
 
 
 def test_consolidation_rerun_overwrites(spark, scratch):

@@ -27,6 +27,7 @@ from tickwise.plans import jobs as J
 from tickwise.plans.inputs import DEFAULT_END, DEFAULT_START, Inputs
 from tickwise.session import job_dir
 from tickwise.sources import csv as CSV
+from tickwise.sources import report_store as RS
 from tickwise.sources.quotes_store import read_quotes_table, write_quotes_table
 from tickwise.streaming import quotes as S
 from tickwise.streaming import snapshots as SN
@@ -415,6 +416,20 @@ def limit_up_report(spark: SparkSession, base_dir: str, start=DEFAULT_START, end
     return J.limit_up_report_job(Inputs(spark, base_dir), s, e, out)
 
 
+def breadth_report_files(spark: SparkSession, base_dir: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+    """Run the breadth report job and list the files it saved, with their row counts."""
+    s, e = _window(start, end)
+    breadth_report(spark, base_dir, s, e)
+    return RS.saved_outputs(spark, J.window_folder(job_dir(spark, "breadth_report", base_dir), s, e))
+
+
+def limit_up_report_files(spark: SparkSession, base_dir: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+    """Run the limit-up report job and list the files it saved, with their row counts."""
+    s, e = _window(start, end)
+    limit_up_report(spark, base_dir, s, e)
+    return RS.saved_outputs(spark, J.window_folder(job_dir(spark, "limit_up_report", base_dir), s, e))
+
+
 def daily_report(spark: SparkSession, base_dir: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
     """Run both report jobs of a window from one prepared table; return breadth rows."""
     s, e = _window(start, end)

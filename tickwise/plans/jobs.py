@@ -28,6 +28,7 @@ from tickwise.schemas import CONSOLIDATED_COLUMNS, QUOTE_ROWS
 from tickwise.sources import csv as CSV
 from tickwise.sources import jdbc as JDBC
 from tickwise.sources import membership_store as MS
+from tickwise.sources import report_store as RS
 from tickwise.sources import slices as SL
 from tickwise.sources.quotes_store import read_quotes_table, write_quotes_table, write_source
 from tickwise.sources.tables import read_table
@@ -70,52 +71,52 @@ def _report_inputs(inp: Inputs, start: dt.date, end: dt.date, folder: str) -> tu
     return prepared, industry
 
 
-def _limit_outputs(prepared: DataFrame, industry: DataFrame, folder: str, rows: bool) -> DataFrame:
-    """Per-industry limit-up counts saved as CSV; with ``rows`` also the row tables."""
-    runs = materialise(L.limit_runs(prepared), f"{folder}/_runs")
-    if rows:
-        CSV.write_csv(L.limit_up_rows(prepared, industry), f"{folder}/limit_up_rows")
-        CSV.write_csv(L.single_limit_ups(prepared, industry), f"{folder}/single_limit_ups")
-        CSV.write_csv(L.streak_rows(runs), f"{folder}/streak_rows")
-    counts = materialise(L.limit_counts_per_industry(runs, industry), f"{folder}/_limit_counts")
-    CSV.write_csv(counts.orderBy("sector"), f"{folder}/limit_counts_per_industry", single_file=True)
-    return counts
+def _limit_rows(prepared: DataFrame, industry: DataFrame, runs: DataFrame, report: RS.Report) -> None:
+    """The rows behind the limit-up counts."""
+    report.save("limit_up_rows", L.limit_up_rows(prepared, industry))
+    report.save("single_limit_ups", L.single_limit_ups(prepared, industry))
+    report.save("streak_rows", L.streak_rows(runs))
+
 
+def _limit_counts(prepared: DataFrame, industry: DataFrame, report: RS.Report) -> tuple[DataFrame, DataFrame]:
+    """Limit-up runs and the counts per industry, written once and read back."""
+    runs = materialise(L.limit_runs(prepared), f"{report.folder}/_runs")
+    return runs, materialise(L.limit_counts_per_industry(runs, industry), f"{report.folder}/_limit_counts")
 
-def _breadth_outputs(inp: Inputs, prepared: DataFrame, industry: DataFrame, folder: str) -> DataFrame:
-    """Market, index and industry breadth and industry totals saved as CSV."""
+
+def _breadth_outputs(inp: Inputs, prepared: DataFrame, industry: DataFrame, report: RS.Report) -> DataFrame:
+    """Market, index and industry breadth and industry totals."""
     scopes = R.scope_pairs(inp.allowed, inp.index_members, industry)
-    report = materialise(R.breadth_report(prepared, scopes), f"{folder}/_breadth")
-    market = report.filter(F.col("scope") == R.MARKET_SCOPE).drop("scope")
-    CSV.write_csv(market.orderBy("trade_date"), f"{folder}/market_breadth", single_file=True)
-    index = report.filter(F.col("scope") == R.INDEX_SCOPE).drop("scope")
-    CSV.write_csv(
-        index.withColumn("label", F.lit(B.INDEX_LABEL)).orderBy("trade_date"),
-        f"{folder}/index_breadth",
-        single_file=True,
-    )
-    sectors = report.filter(~F.col("scope").isin(R.MARKET_SCOPE, R.INDEX_SCOPE))
-    CSV.write_csv(
-        sectors.withColumnRenamed("scope", "sector").orderBy("sector", "trade_date"),
-        f"{folder}/industry_breadth",
-        single_file=True,
-    )
-    CSV.write_csv(
-        B.sector_totals(prepared, industry).orderBy("sector"), f"{folder}/industry_totals", single_file=True
-    )
-    return report
+    rows = materialise(R.breadth_report(prepared, scopes), f"{report.folder}/_breadth")
+    scope = F.col("scope")
+    index = rows.filter(scope == R.INDEX_SCOPE).drop("scope").withColumn("label", F.lit(B.INDEX_LABEL))
+    sectors = rows.filter(~scope.isin(R.MARKET_SCOPE, R.INDEX_SCOPE)).withColumnRenamed("scope", "sector")
+    report.save("market_breadth", rows.filter(scope == R.MARKET_SCOPE).drop("scope").orderBy("trade_date"), True)
+    report.save("index_breadth", index.orderBy("trade_date"), True)
+    report.save("industry_breadth", sectors.orderBy("sector", "trade_date"), True)
+    report.save("industry_totals", B.sector_totals(prepared, industry).orderBy("sector"), True)
+    return rows
+
+
+def _count_outputs(counts: DataFrame, report: RS.Report) -> None:
+    """One file for each of the limit-up counts, with the industries that have any."""
+    for output, column in (("limit_ups_per_industry", "limit_up_days"), ("single_limit_ups_per_industry", "single_days"), ("streak_days_per_industry", "streak_days")):
+        report.save(output, counts.filter(F.col(column) > 0).select("sector", column).orderBy("sector"), True)
 
 
 def limit_up_report_job(inp: Inputs, start: dt.date, end: dt.date, out_dir: str) -> DataFrame:
     """Per-industry limit-up counts, with the row tables behind them saved as CSV.
 
-    Saves ``limit_up_rows``, ``single_limit_ups``, ``streak_rows`` and
-    ``limit_counts_per_industry`` under the window's folder and returns the
-    per-industry counts.
+    Saves ``limit_up_rows``, ``single_limit_ups``, ``streak_rows`` and the
+    counts as ``limit_up_report`` under the window's folder and returns the
+    counts.  ``report_store.saved_outputs`` lists what was saved.
     """
-    folder = window_folder(out_dir, start, end)
-    prepared, industry = _report_inputs(inp, start, end, folder)
-    return _limit_outputs(prepared, industry, folder, rows=True)
+    with RS.saving(inp.spark, window_folder(out_dir, start, end), end) as report:
+        prepared, industry = _report_inputs(inp, start, end, report.folder)
+        runs, counts = _limit_counts(prepared, industry, report)
+        _limit_rows(prepared, industry, runs, report)
+        report.save("limit_up_report", counts.orderBy("sector"), True)
+    return counts
 
 
 def breadth_report_job(inp: Inputs, start: dt.date, end: dt.date, out_dir: str) -> DataFrame:
@@ -123,25 +124,28 @@ def breadth_report_job(inp: Inputs, start: dt.date, end: dt.date, out_dir: str)
 
     Saves under the window's folder, replacing earlier outputs of the same
     window: market, index and industry breadth, industry totals and the
-    per-industry limit-up counts, each as a header CSV.  Returns the report
-    rows (scope, trade_date, up, down, flat, amount).
+    three limit-up counts per industry, each as a header CSV.  Returns the
+    report rows (scope, trade_date, up, down, flat, amount).
     """
-    folder = window_folder(out_dir, start, end)
-    prepared, industry = _report_inputs(inp, start, end, folder)
-    report = _breadth_outputs(inp, prepared, industry, folder)
-    _limit_outputs(prepared, industry, folder, rows=False)
-    return report
+    with RS.saving(inp.spark, window_folder(out_dir, start, end), end) as report:
+        prepared, industry = _report_inputs(inp, start, end, report.folder)
+        rows = _breadth_outputs(inp, prepared, industry, report)
+        _count_outputs(_limit_counts(prepared, industry, report)[1], report)
+    return rows
 
 
 def daily_report_job(inp: Inputs, start: dt.date, end: dt.date, out_dir: str) -> DataFrame:
     """Both reports of a window from one prepared table: every breadth and
     limit-up output of the two jobs above, written once.  Returns the breadth
     report rows."""
-    folder = window_folder(out_dir, start, end)
-    prepared, industry = _report_inputs(inp, start, end, folder)
-    report = _breadth_outputs(inp, prepared, industry, folder)
-    _limit_outputs(prepared, industry, folder, rows=True)
-    return report
+    with RS.saving(inp.spark, window_folder(out_dir, start, end), end) as report:
+        prepared, industry = _report_inputs(inp, start, end, report.folder)
+        rows = _breadth_outputs(inp, prepared, industry, report)
+        runs, counts = _limit_counts(prepared, industry, report)
+        _count_outputs(counts, report)
+        _limit_rows(prepared, industry, runs, report)
+        report.save("limit_up_report", counts.orderBy("sector"), True)
+    return rows
 
 
 # ---------------------------------------------------------------- membership
@@ -210,6 +214,19 @@ def append_quotes_sql_job(
     return staged
 
 
+def import_code_files_job(
+    spark: SparkSession, folder: str, codes: DataFrame, url: str, table: str, staging: str, num_partitions: int = 8
+) -> DataFrame:
+    """Append the quotes in the files ``<code>.csv`` of ``folder`` to a SQL table, for the given codes.
+
+    Only files of those codes are read.  The rows are staged as Parquet first,
+    so the returned rows are exactly the rows this run appended.
+    """
+    staged = materialise(SL.read_code_files(spark, folder, codes), staging)
+    JDBC.append_rows(staged, url, table, num_partitions=num_partitions)
+    return staged
+
+
 # ---------------------------------------------------------------- refresh
 
 
