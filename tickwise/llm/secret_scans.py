@@ -15,6 +15,8 @@ Benjamini-Hochberg rule then keeps the share of false discoveries down.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,10 +39,31 @@ EMPTY = "array<struct<start:int,rank:int,end:int,kind:string,token:string>>"
 STEPS = 400
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, however often it is used, in lambdas too."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _chunked(values: Column) -> Column:
+    """An array cut into about as many parts as each part has entries.
+
+    Work that repeats for every entry of a part, or for every part, then stays
+    far below the square of the whole.
+    """
+
+    def cut(values: Column) -> Column:
+        size = F.size(values)
+        width = F.greatest(F.ceil(F.sqrt(size)).cast("int"), F.lit(1))
+        return F.transform(F.sequence(F.lit(1), F.greatest(size, F.lit(1)), width), lambda i: F.slice(values, i, width))
+
+    return _once(values, cut)
+
+
 def spans(text: Column, pattern: str, kind: str, rank: int, group: int = 0, least: int = 0) -> Column:
     """Leftmost non-overlapping matches with their places in characters.
 
-    The text between matches and the matches themselves add up to positions.
+    The text between matches and the matches themselves add up to positions:
+    first over whole parts of the matches, then within each part from its start.
     """
     pieces, found = F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     measured = F.regexp_extract_all(text, F.lit(pattern), F.lit(group))
@@ -54,8 +77,31 @@ def spans(text: Column, pattern: str, kind: str, rank: int, group: int = 0, leas
         return F.struct(end.alias("at"), out.alias("out"))
 
     none = F.array().cast(EMPTY)
-    walked = F.aggregate(steps, F.struct(F.lit(0).alias("at"), none.alias("out")), step, lambda x: x["out"])
-    return F.when(text.rlike(pattern), walked).otherwise(none)
+    def begin(state: Column, part: Column) -> Column:
+        length = F.aggregate(part, F.lit(0), lambda n, x: n + F.length(x["before"]) + F.length(x["found"]))
+        return F.struct((state["at"] + length).alias("at"), F.concat(state["out"], F.array(state["at"])).alias("out"))
+
+    def walk(parts: Column) -> Column:
+        starts = F.aggregate(parts, F.struct(F.lit(0).alias("at"), F.array().cast("array<int>").alias("out")), begin, lambda x: x["out"])
+        return F.zip_with(starts, parts, lambda at, part: F.aggregate(part, F.struct(at.alias("at"), none.alias("out")), step, lambda x: x["out"]))
+
+    return F.when(text.rlike(pattern), F.flatten(_once(_chunked(steps), walk))).otherwise(none)
+
+
+def _apart(tokens: Column, forms: Column) -> Column:
+    """The tokens that overlap none of the forms; each part of them is held against the forms near it."""
+
+    def overlaps(start: Column, end: Column) -> Callable[[Column], Column]:
+        return lambda y: (y["start"] < end) & (start < y["end"])
+
+    def compare(forms: Column) -> Column:
+        near = F.transform(
+            F.filter(_chunked(tokens), lambda part: F.size(part) > 0),
+            lambda part: F.struct(part.alias("part"), F.filter(forms, overlaps(part[0]["start"], F.element_at(part, -1)["end"])).alias("forms")),
+        )
+        return F.flatten(F.transform(near, lambda x: F.filter(x["part"], lambda token: ~F.exists(x["forms"], overlaps(token["start"], token["end"])))))
+
+    return _once(forms, compare)
 
 
 def _normal(z: Column) -> Column:
@@ -136,12 +182,8 @@ def scan_secrets(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", fa
     content = F.coalesce(F.col(text).cast("string"), F.lit(""))
     forms = F.array_sort(F.concat(*(spans(content, pattern, kind, rank, group, least) for rank, (kind, (pattern, group, least)) in enumerate(FORMS.items()))))
     rows = docs.select(F.col(doc_id).alias("doc_id"), forms.alias("forms"), spans(content, TOKEN, "random", len(FORMS)).alias("tokens"))
-    free = F.filter(
-        "tokens",
-        # plain numbers are not encoded
-        lambda x: ~x["token"].rlike(r"^[0-9=_/+-]+$")
-        & ~F.exists("forms", lambda y: (y["start"] < x["end"]) & (x["start"] < y["end"])),
-    )
+    # plain numbers are not encoded
+    free = _apart(F.filter("tokens", lambda x: ~x["token"].rlike(r"^[0-9=_/+-]+$")), F.col("forms"))
     coded = F.transform(free, lambda x: F.struct(x.alias("span"), _codes(x["token"]).alias("coded")))
     judged = F.transform("coded", lambda x: F.struct(x["span"].alias("span"), _evenness(x["coded"]).alias("p"), _disorder(x["coded"]).alias("random")))
     rows = cut_lineage(rows.select("doc_id", "forms", coded.alias("coded")).select("doc_id", "forms", judged.alias("judged")))
