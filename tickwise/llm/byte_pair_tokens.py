@@ -139,16 +139,17 @@ def _opened(squeezed: bytes, kind: type) -> np.ndarray:
     return np.frombuffer(pa.decompress(squeezed[8:], decompressed_size=size, codec="zstd", asbytes=True), kind)
 
 
-def encode(docs: DataFrame, ranks: bytes, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def encode(docs: DataFrame, ranks: bytes, doc_id: str = "doc_id", text: str = "text", block_bytes: int = B.BLOCK_BYTES) -> DataFrame:
     """(doc_id, n_tokens, ids): the token ids of each document.
 
     ``ids`` holds little-endian unsigned 32-bit integers, the layout of
     training shards.  Special tokens are ordinary text.  A null or empty text
     has no tokens; repeated rows and ids each give their own row; other
-    columns of ``docs`` are ignored.
+    columns of ``docs`` are ignored.  Smaller blocks take less memory and
+    exchange more, as a word travels once for each block that holds it.
     """
     shards = B.shards_for(docs)
-    blocks = B.packed(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).cast("string").alias("text")))
+    blocks = B.packed(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).cast("string").alias("text")), block_bytes)
 
     def distinct(rows: pa.Table) -> pa.Table:
         hashes, lengths, data, *_ = _numbered(rows["text"])

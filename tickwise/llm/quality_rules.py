@@ -31,6 +31,7 @@ from tickwise.session import cut_lineage
 ORDER = 4
 BITS = 16
 SYMBOLS = b"#*$%&|<>"
+BLOCK_BYTES = 6 << 20
 
 
 def _grams(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -202,9 +203,9 @@ def text_statistics(texts: pa.ChunkedArray) -> dict[str, np.ndarray]:
     }
 
 
-def scored(docs: DataFrame, model: DataFrame, shards: int) -> DataFrame:
+def scored(docs: DataFrame, model: DataFrame, shards: int, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Each document's statistics and log-probability of a character on average."""
-    blocks = B.packed(docs, 6 << 20)
+    blocks = B.packed(docs, block_bytes)
 
     def ask(rows: pa.Table) -> pa.Table:
         keys = _distinct(rows)
@@ -244,7 +245,7 @@ def scored(docs: DataFrame, model: DataFrame, shards: int) -> DataFrame:
 def quality_verdicts(
     docs: DataFrame, doc_id: str = "doc_id", text: str = "text", lang: str = "lang",
     least_words: int = 20, most_repeated: float = 0.3,
-    reach: float = 3.5, apart: float = 0.02, least_scatter: float = 0.25,
+    reach: float = 3.5, apart: float = 0.02, least_scatter: float = 0.25, block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """One row for each document: its statistics, perplexity, band and verdict.
 
@@ -267,7 +268,7 @@ def quality_verdicts(
     shards = B.shards_for(docs)
     counts = cut_lineage(count_grams(docs))
     model = cut_lineage(sorted_arrays(kneser_ney(counts), shards))
-    rows = cut_lineage(scored(docs, model, shards))
+    rows = cut_lineage(scored(docs, model, shards, block_bytes))
     failed = (F.col("n_words") < least_words) | (F.col("n_repeat_words") > most_repeated * F.col("n_words"))
     distinct = rows.filter(~failed).groupBy("lang", "text_hash").agg(F.first("char_logp").alias("char_logp"), F.first("n_words").alias("n"))
     medians = distinct.groupBy("lang").agg(F.percentile_approx("char_logp", 0.5, 10_000).alias("median"))
