@@ -28,6 +28,10 @@ from tickwise.session import cut_lineage, remove_folder, shared_root, temporary_
 # hold buffers: at Spark's own 64 MB they take up much of an executor.
 BATCH_BYTES = "4m"
 
+# Less text at once than the operators take by themselves: the executors still
+# hold memory from the stages before.
+BLOCK_BYTES = 3 << 20
+
 
 def _small_batches(spark: SparkSession) -> None:
     """Lower the session's batch size, which then holds for the stage's result too."""
@@ -63,7 +67,7 @@ def _all_but_first(rows: DataFrame, number: str, groups: DataFrame, group: str)
 def quality_rules_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality rules keep."""
     rows, number = _numbered(docs)
-    verdicts = quality_rules.quality_verdicts(rows, doc_id=number)
+    verdicts = quality_rules.quality_verdicts(rows, doc_id=number, block_bytes=BLOCK_BYTES)
     return _without(rows, number, verdicts.filter("not kept").select(F.col("doc_id").alias("number")))
 
 
@@ -94,7 +98,7 @@ def tokens_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     """Token ids of each document, checked by decoding them."""
     _small_batches(spark)
     table = queries.ranks()
-    tokens = byte_pair_tokens.decode(byte_pair_tokens.encode(docs, table), table)
+    tokens = byte_pair_tokens.decode(byte_pair_tokens.encode(docs, table, block_bytes=BLOCK_BYTES), table)
     return tokens.select("doc_id", "n_tokens", "ids", F.sha2("decoded", 256).alias("text_sha256"))
 
 
