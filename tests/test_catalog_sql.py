@@ -7,6 +7,7 @@ import pytest
 from tests.conftest import assert_same_rows, data_dir, duck_rows, spark_rows
 from tickwise.plans import catalog
 from tickwise.plans import catalog_sql as Q
+from tickwise.plans import history_sql as H
 
 CASES = {
     "quarantined_quote_rows": Q.QUARANTINED_QUOTE_ROWS_SQL,
@@ -15,6 +16,10 @@ CASES = {
     "price_direction": Q.PRICE_DIRECTION_SQL,
     "market_breadth": Q.MARKET_BREADTH_SQL,
     "breadth_revisions": Q.BREADTH_REVISIONS_SQL,
+    "breadth_indicators": H.BREADTH_INDICATORS_SQL,
+    "industry_index": H.INDUSTRY_INDEX_SQL,
+    "limit_up_report_history": H.LIMIT_UP_REPORT_HISTORY_SQL,
+    "shared_limit_ups": H.SHARED_LIMIT_UPS_SQL,
     "index_breadth": Q.INDEX_BREADTH_SQL,
     "industry_breadth": Q.INDUSTRY_BREADTH_SQL,
     "industry_totals": Q.INDUSTRY_TOTALS_SQL,

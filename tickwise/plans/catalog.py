@@ -17,7 +17,9 @@ from tickwise.functions.dates import as_date
 from tickwise.operators import audit as A
 from tickwise.operators import breadth as B
 from tickwise.operators import consolidate as C
+from tickwise.operators import indicators as N
 from tickwise.operators import ingest as I
+from tickwise.operators import limit_history as H
 from tickwise.operators import limits as L
 from tickwise.operators import membership as M
 from tickwise.operators import prepare as P
@@ -36,6 +38,9 @@ from tickwise.streaming.tables import table_files
 # Industry shown by the single-industry report when none is named.
 DEFAULT_INDUSTRY = "信息技术"
 
+# Day before the stored history begins, for queries over all of it.
+HISTORY_START = dt.date(2022, 12, 31)
+
 # Day of the snapshot breadth report when none is given.
 DEFAULT_SNAPSHOT_DAY = dt.date(2024, 12, 31)
 
@@ -85,6 +90,20 @@ def breadth_revisions(spark: SparkSession, base_dir: str) -> DataFrame:
     return V.breadth_revisions(inp.quote_rows, inp.allowed)
 
 
+def breadth_indicators(spark: SparkSession, base_dir: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+    """Per day: advance-decline line, new yearly highs and lows, share of codes above their mean."""
+    s, e = _window(start, end)
+    inp = Inputs(spark, base_dir)
+    return N.breadth_indicators(inp.consolidated.filter(F.col("trade_date") <= F.lit(e)), inp.allowed, s)
+
+
+def industry_index(spark: SparkSession, base_dir: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+    """Daily price index per industry."""
+    s, e = _window(start, end)
+    inp = Inputs(spark, base_dir)
+    return N.industry_index(inp.prepared(s, e), inp.industry)
+
+
 def index_breadth(spark: SparkSession, base_dir: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
     """Daily breadth of index members."""
     s, e = _window(start, end)
@@ -232,6 +251,20 @@ def limit_up_follow_through(spark: SparkSession, base_dir: str, start=None, end=
     return L.limit_up_follow_through(Inputs(spark, base_dir).prepared(s, e))
 
 
+def limit_up_report_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The limit-up report's counts for the 30 days up to every stored day."""
+    inp = Inputs(spark, base_dir)
+    rows = inp.consolidated.join(inp.allowed, "code", "left_semi")
+    return H.limit_up_report_history(rows, inp.industry, inp.consolidated.select("trade_date"))
+
+
+def shared_limit_ups(spark: SparkSession, base_dir: str, start=HISTORY_START, end=DEFAULT_END, least: int = 3) -> DataFrame:
+    """Pairs of codes that reached their upper limit on the same days."""
+    s, e = _window(start, end)
+    inp = Inputs(spark, base_dir)
+    return H.shared_limit_ups(inp.prepared(s, e), inp.industry, least)
+
+
 def daily_limit_summary(spark: SparkSession, base_dir: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
     """Per day: limit-ups, broken limits and the share of touches that held."""
     s, e = _window(start, end)
