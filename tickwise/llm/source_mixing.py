@@ -26,6 +26,17 @@ def tempered(cells: DataFrame, dimension: str, power: float) -> DataFrame:
     return sums.select(dimension, (raised / F.sum(raised).over(Window.partitionBy(F.lit(0)))).alias("share"))
 
 
+def given_shares(cells: DataFrame, dimension: str, weights: DataFrame) -> DataFrame:
+    """(dimension, share): ``weights`` (value, weight) as shares among the values that have tokens.
+
+    A NULL value stands for documents without one.  Values that ``weights``
+    leaves out get nothing.
+    """
+    named = weights.select(F.coalesce(F.col("value").cast("string"), F.lit(NONE)).alias(dimension), F.col("weight").cast("double").alias("weight"))
+    present = named.filter("weight > 0").join(cells.filter("tokens > 0").select(dimension).distinct(), dimension, "left_semi")
+    return present.select(dimension, (F.col("weight") / F.sum("weight").over(Window.partitionBy(F.lit(0)))).alias("share"))
+
+
 def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = 1e-4, most_sweeps: int = 60, sweeps_at_once: int = 4) -> DataFrame:
     """``cells`` with ``weight``: tokens scaled so that every dimension's
     weights come to its targets' shares.
@@ -56,11 +67,16 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = 1e-
     return state.select(*cells.columns, "weight")
 
 
-def probabilities(weights: DataFrame, budget: float) -> DataFrame:
+def probabilities(weights: DataFrame, budget: float | None) -> DataFrame:
     """``weights`` with ``probability``: min(1, scale * weight / tokens), where
-    the scale makes the expected tokens the share ``budget`` of all."""
+    the scale makes the expected tokens the share ``budget`` of all.
+
+    Without a budget the scale is the largest that keeps every cell to its weight.
+    """
     rate = F.col("weight") / F.col("tokens")
     whole = Window.partitionBy(F.lit(0))
+    if budget is None:
+        return weights.withColumn("probability", F.coalesce(F.try_divide(rate, F.max(rate).over(whole)), F.lit(0.0)))
     rarest = whole.orderBy(rate.desc()).rowsBetween(Window.unboundedPreceding, -1)
     rest = whole.orderBy(rate.desc()).rowsBetween(0, Window.unboundedFollowing)
     # the scale if exactly the cells before this one are taken whole; the largest is the one that holds
@@ -69,13 +85,16 @@ def probabilities(weights: DataFrame, budget: float) -> DataFrame:
 
 
 def mix_sources(docs: DataFrame, topic: Column, doc_id: str = "doc_id", text: str = "text", source: str = "source", lang: str = "lang",
-                power: float = 0.9, budget: float = 0.8, seed: int = 11) -> DataFrame:
+                power: float = 0.9, budget: float | None = 0.8, seed: int = 11, targets: dict[str, DataFrame] | None = None) -> DataFrame:
     """``docs`` with topic, n_tokens, probability and sampled.
 
-    Targets are the tempered token shares of each source, language and topic.
+    ``targets`` gives the wanted token weights as (value, weight) for any of
+    "source", "lang" and "topic"; a value it leaves out is not sampled.  The
+    others' targets are their token shares, tempered by ``power``.
     The sample's expected tokens are the share ``budget`` of all.  No document
     is repeated: a cell with fewer tokens than its target is taken whole and
-    the others fill the budget in proportion to their targets.
+    the others fill the budget in proportion to their targets.  With a budget
+    of None the sample is the largest that meets the targets exactly.
     The draw is a hash of the id, the same on every run.  A null source,
     language or topic is a value of its own; a text without words costs
     nothing and is sampled.  Columns of ``docs`` named like the new ones are
@@ -87,7 +106,11 @@ def mix_sources(docs: DataFrame, topic: Column, doc_id: str = "doc_id", text: st
     columns = [x for x in docs.columns if x not in ("topic", "n_tokens", "probability", "sampled")]
     rows = docs.select(*columns, n_tokens.alias("n_tokens"), *(x.alias(name) for x, name in zip(named, cell)))
     cells = cut_lineage(rows.groupBy(*cell).agg(F.sum("n_tokens").alias("tokens")))
-    weights = rake(cells.filter("tokens > 0"), {x: tempered(cells, x, power) for x in cell})
+    wanted = {f"mix_{name}": weights for name, weights in (targets or {}).items()}
+    if not wanted.keys() <= set(cell):
+        raise ValueError(f"targets are for source, lang and topic, not {sorted(targets)}")
+    shares = {x: given_shares(cells, x, wanted[x]) if x in wanted else tempered(cells, x, power) for x in cell}
+    weights = rake(cells.filter("tokens > 0"), shares)
     rates = probabilities(weights, budget).select(*cell, "probability")
     draw = F.pmod(F.xxhash64(F.col(doc_id), F.lit(seed)), F.lit(1 << 40)) / F.lit(float(1 << 40))
     return (
