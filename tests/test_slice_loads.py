@@ -58,3 +58,24 @@ def test_a_repeated_run_loads_nothing_twice(spark, tmp_path, monkeypatch):
         slice_loads.load_slice_files(spark, str(folder), table, files_at_once=2)
     slice_loads.load_slice_files(spark, str(folder), table, files_at_once=2)
     assert [x.code for x in slice_loads.read_loaded_rows(spark, table).orderBy("code").collect()] == [f"00000{i}.SZ" for i in range(4)]
+
+
+def test_files_of_all_layouts_are_opened_once(spark, tmp_path, monkeypatch):
+    folder, read, scans = tmp_path / "landing%41", slice_loads.read_landed_files, []
+    columns = HEADER.strip().split(",")
+    for i in range(len(columns)):
+        record = ["2024-03-01", f"00000{i}.SZ", "1", "2", "3", "4", "5", "x, y", "6", "0"]
+        cells = [f'"{x}"' if "," in x else x for x in record[i:] + record[:i]]
+        put(folder, f"00000{i}.SZ_20240301_20240301.csv", ",".join(columns[i:] + columns[:i]) + "\r\n" + ",".join(cells) + "\r\n")
+
+    def counted(*args):
+        rows = read(*args)
+        scans.append(rows._jdf.queryExecution().optimizedPlan().collectLeaves().size())
+        return rows
+
+    monkeypatch.setattr(slice_loads, "read_landed_files", counted)
+    rows = slice_loads.load_slice_files(spark, str(folder), str(tmp_path / "table")).orderBy("code").collect()
+    assert [(x.code, x.close, x.trade_status, x.source_path) for x in rows] == [
+        (f"00000{i}.SZ", 5.0, "x, y", f"run_1+2/00000{i}.SZ_20240301_20240301.csv") for i in range(len(columns))
+    ]
+    assert scans == [1]
