@@ -53,3 +53,17 @@ def test_missing_start_is_thirty_days_before_the_end(spark):
     base = data_dir("sf0.001")
     given = sorted(catalog.trading_days(spark, base, start="20241115", end="20241215").collect())
     assert given and sorted(catalog.trading_days(spark, base, start=None, end="20241215").collect()) == given
+
+
+def below_last_exchange(df) -> str:
+    """What a task does with the rows it reads, in a plan with one scan."""
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 1 and "Exchange" in plan
+    return plan.rpartition("Exchange")[2]
+
+
+def test_consolidation_sorts_no_rows_where_it_reads_them(spark):
+    quotes = catalog.consolidated_quotes(spark, data_dir("sf0.001"))
+    assert not re.search("Aggregate|Sort", below_last_exchange(quotes))
+    # one shuffle: the aggregate uses the rows as they were dealt out
+    assert quotes._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
