@@ -67,3 +67,7 @@ def test_consolidation_sorts_no_rows_where_it_reads_them(spark):
     assert not re.search("Aggregate|Sort", below_last_exchange(quotes))
     # one shuffle: the aggregate uses the rows as they were dealt out
     assert quotes._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+
+
+def test_versions_are_compared_after_one_shuffle(spark):
+    assert not re.search("Aggregate|Expand", below_last_exchange(catalog.restated_quotes(spark, data_dir("sf0.001"))))
