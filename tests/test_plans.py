@@ -71,3 +71,7 @@ def test_consolidation_sorts_no_rows_where_it_reads_them(spark):
 
 def test_versions_are_compared_after_one_shuffle(spark):
     assert not re.search("Aggregate|Expand", below_last_exchange(catalog.restated_quotes(spark, data_dir("sf0.001"))))
+
+
+def test_copies_are_counted_after_one_shuffle(spark):
+    assert "Aggregate" not in below_last_exchange(catalog.duplicate_landings(spark, data_dir("sf0.001")))
