@@ -8,7 +8,9 @@ import io
 import re
 
 from tests.conftest import data_dir
+from tickwise.operators.revisions import version_changes
 from tickwise.plans import catalog
+from tickwise.sources.tables import read_table
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas")
 
@@ -75,3 +77,8 @@ def test_versions_are_compared_after_one_shuffle(spark):
 
 def test_copies_are_counted_after_one_shuffle(spark):
     assert "Aggregate" not in below_last_exchange(catalog.duplicate_landings(spark, data_dir("sf0.001")))
+
+
+def test_revisions_sort_no_rows_where_they_are_read(spark):
+    rows = read_table(spark, data_dir("sf0.001"), "quote_rows")
+    assert not re.search("Aggregate|Sort", below_last_exchange(version_changes(rows)))

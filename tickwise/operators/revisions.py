@@ -29,7 +29,8 @@ def version_changes(rows: DataFrame) -> DataFrame:
     day it landed on, however often it was fetched.
     """
     version = F.struct(slice_end_key("source_path").alias("slice_end"), "source_path", *QUOTE_MEASURES)
-    daily = accepted_rows(rows).groupBy("code", "trade_date", utc_date("loaded_at").alias("as_of")).agg(F.max(version).alias("landed"))
+    dealt = accepted_rows(rows).repartition("code", "trade_date")  # serves the window too
+    daily = dealt.groupBy("code", "trade_date", utc_date("loaded_at").alias("as_of")).agg(F.max(version).alias("landed"))
     so_far = Window.partitionBy("code", "trade_date").orderBy("as_of")
     old = F.max("landed").over(so_far.rowsBetween(Window.unboundedPreceding, -1))
     known = daily.withColumn("old", old).filter(F.col("old").isNull() | (F.col("landed") > F.col("old")))
