@@ -82,3 +82,8 @@ def test_copies_are_counted_after_one_shuffle(spark):
 def test_revisions_sort_no_rows_where_they_are_read(spark):
     rows = read_table(spark, data_dir("sf0.001"), "quote_rows")
     assert not re.search("Aggregate|Sort", below_last_exchange(version_changes(rows)))
+
+
+def test_landed_rows_are_reduced_to_paths_before_they_meet_the_listing(spark):
+    plan = catalog.unloaded_slices(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" in plan.partition("Union")[2]
