@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import re
 from itertools import combinations
 
 from tests.conftest import assert_same_rows, spark_rows
@@ -49,6 +50,12 @@ def test_highs_lows_and_mean_match_a_plain_loop(spark):
     assert_same_rows(spark_rows(found), expected)
 
 
+def test_indicators_sort_a_codes_rows_once(spark):
+    quotes = spark.createDataFrame([("a", day(0), 1.0, 2.0, TRADING)], "code string, trade_date date, chg double, close double, trade_status string")
+    plan = breadth_indicators(quotes, quotes.select("code"), day(-1))._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"Sort \[code\S* ASC NULLS FIRST, priced", plan)) == 1
+
+
 def test_index_compounds_and_skips_rows_without_a_previous_close(spark):
     rows = [("a", 1, 1.0, 11.0), ("b", 1, 0.0, 5.0), ("a", 3, -11.0, 0.0), ("b", 3, None, 5.0), ("b", 4, 5.0, 5.0), ("c", 4, 1.0, 2.0)]
     quotes = spark.createDataFrame([(c, day(n), chg, close, TRADING) for c, n, chg, close in rows], "code string, trade_date date, chg double, close double, trade_status string")

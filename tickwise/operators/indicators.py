@@ -2,10 +2,9 @@
 
 Highs, lows and means look back over each code's own earlier rows, so rows
 before the reported window are read as history.  The highest of the last 250
-closes comes from two running maxima, one forwards and one backwards inside
-blocks of 250 rows: every span of 250 rows is the end of one block and the
-start of the next.  Each row is then looked at a fixed number of times, where
-a sliding frame would look at it 250 times.
+closes is built from the highest of 2, 4, 8 and more: two spans side by side,
+or overlapping, make a longer one.  A sliding frame would look at each row 250
+times.  All steps use the same order of rows, so that a task sorts them once.
 """
 
 from __future__ import annotations
@@ -25,14 +24,16 @@ MEAN_ROWS = 20
 def _with_year_range(rows: DataFrame, span: int) -> DataFrame:
     """Adds ``highest`` and ``lowest`` of the ``span`` closes before each row, NULL where there are fewer."""
     order = Window.partitionBy("code", "priced").orderBy("trade_date")
-    rows = rows.withColumn("block", F.floor((F.row_number().over(order) - 1) / span))
-    block = Window.partitionBy("code", "priced", "block")
-    for name, extreme, of_two in (("highest", F.max, F.greatest), ("lowest", F.min, F.least)):
-        rows = rows.withColumn("from_start", extreme("cents").over(block.orderBy("trade_date")))
-        rows = rows.withColumn("to_end", extreme("cents").over(block.orderBy(F.desc("trade_date"))))
-        oldest = F.lag("to_end", span).over(order)
-        rows = rows.withColumn(name, F.when(oldest.isNotNull(), of_two(oldest, F.lag("from_start").over(order))))
-    return rows.drop("block", "from_start", "to_end")
+    extremes = {"highest": F.greatest, "lowest": F.least}
+    rows = rows.withColumns({name: F.col("cents") for name in extremes})
+    covered = 1
+    while covered < span:
+        step = min(covered, span - covered)
+        # greatest and least pass over rows that do not exist
+        rows = rows.withColumns({name: of_two(F.col(name), F.lag(name, step).over(order)) for name, of_two in extremes.items()})
+        covered += step
+    complete = F.row_number().over(order) > span
+    return rows.withColumns({name: F.when(complete, F.lag(name).over(order)) for name in extremes})
 
 
 def breadth_indicators(
