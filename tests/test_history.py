@@ -102,3 +102,17 @@ def test_pairs_are_found_once_whatever_the_parts(spark, monkeypatch):
         if (n := len(ups[a] & ups[b])) >= 3
     ]
     assert_same_rows(spark_rows(found), expected)
+
+
+def test_pairs_read_the_rows_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    rows = limit_rows(spark, [(c, n, n < 3) for c in "ab" for n in range(5)])
+    found = limit_history.shared_limit_ups(rows.mapInArrow(counted, rows.schema), spark.createDataFrame([("a", "x")], "code string, sector string"))
+    assert spark_rows(found) == [("a", "b", 3, 3, 3, 3 * 5 / 9, False)]
+    assert read.value == 10

@@ -2,16 +2,23 @@
 
 from __future__ import annotations
 
+import math
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwise.operators.limits import is_limit_up
+from tickwise.session import cut_lineage
 
 COUNTS = ["limit_up_days", "single_days", "streak_days"]
 
-# Codes of one day that a task compares with all others of that day.
+# Codes in one part; two parts are compared at a time.
 CODES_PER_PART = 2000
 
+PAIR_SCHEMA = "code_a string, code_b string, days_a long, days_b long, shared_days long, same_industry boolean"
+
 
 def _span(count: str, first: Column, last: Column, amount: int = 1) -> Column:
     """``amount`` added to ``count`` for the window ends from ``first`` to ``last``; nothing if a bound is NULL or they cross."""
@@ -70,46 +77,66 @@ def limit_up_report_history(rows: DataFrame, industry: DataFrame, days: DataFram
     return held.join(ends, "window_end", "left_semi").select("window_end", "sector", *COUNTS)
 
 
+def _part_comparer(least: int):
+    """Finds the pairs between two parts of codes, or inside one, with at least ``least`` days in common.
+
+    Each part becomes a table of codes by days with ones on limit-up days; the
+    product of two such tables counts the shared days of all their pairs.
+    """
+
+    def marks(lists: pa.ChunkedArray) -> np.ndarray:
+        lists = lists.combine_chunks()
+        values = lists.flatten().dictionary_encode()
+        table = np.zeros((len(lists), len(values.dictionary)), "float32")
+        table[np.repeat(np.arange(len(lists)), np.diff(lists.offsets.to_numpy())), values.indices.to_numpy()] = 1
+        return table
+
+    def compare(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("code")
+        codes, own = rows["code"].combine_chunks(), rows["own"].to_numpy()
+        part_a, part_b = rows["part_a"][0].as_py(), rows["part_b"][0].as_py()
+        left, right = np.flatnonzero(own == part_a), np.flatnonzero(own == part_b)
+        days, sectors = marks(rows["days"]), marks(rows["sectors"])
+        shared = days[left] @ days[right].T
+        i, j = np.nonzero(shared >= least)
+        if part_a == part_b:
+            i, j = i[i < j], j[i < j]
+        same = (sectors[left] @ sectors[right].T)[i, j] > 0
+        # rows are in the order of their codes
+        first, second = np.minimum(left[i], right[j]), np.maximum(left[i], right[j])
+        n_days = days.sum(axis=1).astype("int64")
+        return pa.table(
+            {
+                "code_a": codes.take(pa.array(first)),
+                "code_b": codes.take(pa.array(second)),
+                "days_a": n_days[first],
+                "days_b": n_days[second],
+                "shared_days": shared[i, j].astype("int64"),
+                "same_industry": same,
+            }
+        )
+
+    return compare
+
+
 def shared_limit_ups(prepared: DataFrame, industry: DataFrame, least: int = 3) -> DataFrame:
     """Pairs of codes with at least ``least`` limit-up days in common.
 
-    Days are ranked from the one with the fewest limit-ups.  Two codes with
-    enough days in common share one even when each leaves out its ``least`` - 1
-    highest ranked days, so busy days bring few codes together.  A pair is
-    taken on its first shared day only.  The codes of a busy day are split into
-    parts, each compared with all codes of that day in its own task.
+    Codes are dealt into parts of bounded size, and every two parts meet in a
+    group of their own, so the work spreads over tasks however many codes
+    share a day.  The rows are read once: a code's limit-up days are gathered
+    under the code, the days of all other rows without one.
     """
-    # one row a day: bounded by the calendar
-    all_days = Window.partitionBy(F.lit(0))
-    daily = prepared.groupBy("trade_date").agg(F.count_if(is_limit_up()).alias("codes"))
-    daily = daily.select(
-        "trade_date",
-        F.row_number().over(all_days.orderBy("codes", "trade_date")).alias("rank"),
-        F.count("*").over(all_days).alias("n_days"),
-        F.ceil(F.col("codes") / CODES_PER_PART).cast("int").alias("parts"),
-    )
-    ups = prepared.filter(is_limit_up()).select("code", "trade_date").join(daily, "trade_date")
-    codes = ups.groupBy("code").agg(
-        F.array_sort(F.collect_list(F.struct("rank", "parts"))).alias("days"), F.first("n_days").alias("n_days")
-    ).filter(F.size("days") >= least)
+    limit_code = F.when(is_limit_up(), F.col("code")).alias("code")
+    days = cut_lineage(prepared.groupBy(limit_code).agg(F.collect_set(F.unix_date("trade_date")).alias("days")))
+    n_days = days.select(F.explode("days")).distinct().count()
+    ups = days.filter(F.col("code").isNotNull() & (F.size("days") >= least))
+    parts = max(1, math.ceil(ups.count() / CODES_PER_PART))
     sectors = industry.groupBy("code").agg(F.collect_set("sector").alias("sectors"))
-    listed = codes.join(sectors, "code", "left").select(
-        "code", "n_days", "sectors", F.col("days.rank").alias("ranks"), F.explode(F.slice("days", 1, F.size("days") - (least - 1))).alias("day")
-    )
-    part = F.pmod(F.xxhash64("code"), F.col("day.parts"))
-    left = listed.select("day.rank", part.cast("int").alias("part"), "n_days", *(F.col(x).alias(f"{x}_a") for x in ("code", "ranks", "sectors")))
-    right = listed.select(
-        "day.rank", F.explode(F.sequence(F.lit(0), F.col("day.parts") - 1)).alias("part"), *(F.col(x).alias(f"{x}_b") for x in ("code", "ranks", "sectors"))
-    )
-    shared = F.array_intersect("ranks_a", "ranks_b")
-    pairs = left.join(right, ["rank", "part"]).filter(
-        (F.col("code_a") < F.col("code_b")) & (F.array_min(shared) == F.col("rank")) & (F.size(shared) >= least)
-    )
-    counts = {"days_a": F.size("ranks_a"), "days_b": F.size("ranks_b"), "shared_days": F.size(shared)}
-    return pairs.withColumns({name: x.cast("long") for name, x in counts.items()}).select(
-        "code_a",
-        "code_b",
-        *counts,
-        (F.col("shared_days") * F.col("n_days") / (F.col("days_a") * F.col("days_b"))).alias("lift"),
-        F.coalesce(F.arrays_overlap("sectors_a", "sectors_b"), F.lit(False)).alias("same_industry"),
-    )
+    codes = ups.join(sectors, "code", "left").withColumn("sectors", F.coalesce("sectors", F.array().cast("array<string>")))
+    dealt = codes.withColumns(
+        {"own": F.pmod(F.xxhash64("code"), F.lit(parts)).cast("int"), "other": F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))}
+    ).withColumns({"part_a": F.least("own", "other"), "part_b": F.greatest("own", "other")})
+    pairs = dealt.drop("other").groupBy("part_a", "part_b").applyInArrow(_part_comparer(least), PAIR_SCHEMA)
+    lift = F.col("shared_days") * n_days / (F.col("days_a") * F.col("days_b"))
+    return pairs.select("code_a", "code_b", "days_a", "days_b", "shared_days", lift.alias("lift"), "same_industry")
