@@ -15,7 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import assert_same_rows, data_dir, duck_rows, spark_rows
-from tickwise.operators.consolidate import consolidate
+from tickwise.operators.consolidate import consolidate, merge_versions
 from tickwise.plans import catalog_sql as Q
 from tickwise.plans.catalog import DEFAULT_MERGE_CUTOFF
 from tickwise.plans.inputs import DEFAULT_END, DEFAULT_START, Inputs
@@ -130,6 +130,21 @@ def test_second_merge_rewrites_no_month(spark, tmp_path):
     assert S.merge_into_quotes(new, table) == []
 
 
+def test_merge_marks_the_rows_that_stay(spark):
+    landed = dt.datetime(2024, 12, 3, tzinfo=dt.timezone.utc)
+
+    def rows(*versions):
+        # made-up landed rows of one code: day of December, close, last day of the slice
+        return spark.createDataFrame(
+            [("000001.SH", dt.date(2024, 12, day), None, 0.0, 1.0, 1.0, close, "交易", 2.0, 0.0, f"000001.SH_20241201_202412{end:02}.csv", 1, landed) for day, close, end in versions],
+            QUOTE_ROWS,
+        )
+
+    merged = merge_versions(consolidate(rows((2, 1.0, 4), (3, 1.0, 4), (4, 1.0, 4))), rows((2, 1.0, 4), (3, 9.0, 3), (4, 5.0, 5), (5, 1.0, 5)))
+    found = {(x.trade_date.day, x.close, x.is_stored) for x in merged.collect()}
+    assert found == {(2, 1.0, True), (3, 1.0, True), (4, 5.0, False), (5, 1.0, False)}
+
+
 def test_corrected_away_day_leaves_breadth(spark, tmp_path):
     utc = dt.timezone.utc
     day = dt.date(2024, 12, 2)

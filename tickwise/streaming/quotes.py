@@ -42,9 +42,9 @@ def merge_into_quotes(batch: DataFrame, table: str) -> list[int]:
     """Merge raw landed rows into the stored consolidated table.
 
     Only trade months whose rows actually change are rewritten: the merged
-    months are staged, compared with what is stored, and the differing
-    months replace theirs.  Returns those months, so merging the same rows a
-    second time rewrites nothing.
+    months are staged with a mark on every row that stays as stored, and months
+    with other rows replace theirs.  Returns those months, so merging the same
+    rows a second time rewrites nothing.
     """
     spark = batch.sparkSession
     accepted = C.accepted_rows(batch).withColumn("trade_month", month_of())
@@ -56,12 +56,11 @@ def merge_into_quotes(batch: DataFrame, table: str) -> list[int]:
         merged = C.pick_latest_version(accepted.drop("trade_month")).withColumn("trade_month", month_of())
         overwrite_partitions(merged, table, "trade_month", "code")
         return months
-    columns = CONSOLIDATED_COLUMNS + ["trade_month"]
     merged = C.merge_versions(old.select(*CONSOLIDATED_COLUMNS), batch).withColumn("trade_month", month_of())
-    staged = stage(merged.select(*columns), table)
-    changed = touched_values(staged.subtract(old.select(*columns)), "trade_month")
+    staged = stage(merged, table)
+    changed = touched_values(staged.filter(~F.col("is_stored")), "trade_month")
     if changed:
-        rows = staged.filter(F.col("trade_month").isin(changed))
+        rows = staged.filter(F.col("trade_month").isin(changed)).drop("is_stored")
         overwrite_partitions(rows, table, "trade_month", "code")
     return changed
 
