@@ -87,3 +87,8 @@ def test_revisions_sort_no_rows_where_they_are_read(spark):
 def test_landed_rows_are_reduced_to_paths_before_they_meet_the_listing(spark):
     plan = catalog.unloaded_slices(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" in plan.partition("Union")[2]
+
+
+def test_windows_over_a_codes_days_keep_all_shuffle_partitions(spark):
+    plan = catalog.suspension_spells(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert "REPARTITION_BY_NUM" in plan
