@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickwise.operators.consolidate import dealt_by_code
 from tickwise.operators.limits import is_limit_up
 from tickwise.session import cut_lineage
 
@@ -26,11 +27,12 @@ def _span(count: str, first: Column, last: Column, amount: int = 1) -> Column:
     return F.when(first <= last, whole)
 
 
-def limit_up_report_history(rows: DataFrame, industry: DataFrame, days: DataFrame, window: int = 30) -> DataFrame:
+def limit_up_report_history(rows: DataFrame, industry: DataFrame, days: DataFrame, window: int = 30, n_rows: int = 0) -> DataFrame:
     """Limit-up, single and streak days per industry for the window of ``window`` days up to each of ``days``.
 
     ``rows`` are the consolidated rows of allowed codes, ``days`` has the
-    window ends as trade_date.  No window is evaluated by itself: a limit-up
+    window ends as trade_date, ``n_rows`` is about how many rows there are and
+    spreads them over tasks.  No window is evaluated by itself: a limit-up
     day counts for a span of window ends, which its neighbours bound.  It is
     single while the previous limit-up has left the window and the next has
     not entered it, and in a streak while a limit-up row right before or after
@@ -39,7 +41,7 @@ def limit_up_report_history(rows: DataFrame, industry: DataFrame, days: DataFram
     by_code = Window.partitionBy("code").orderBy("trade_date")
     day = F.col("trade_date")
     limit_day = F.when(F.col("is_limit"), day)
-    marked = rows.select("code", "trade_date", is_limit_up().alias("is_limit")).select(
+    marked = dealt_by_code(rows.select("code", "trade_date", is_limit_up().alias("is_limit")), n_rows).select(
         "code",
         "trade_date",
         "is_limit",

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tickwise.functions import turnover_cents, utc_date
 from tickwise.functions.slices import slice_end_key
-from tickwise.operators.consolidate import accepted_rows
+from tickwise.operators.consolidate import accepted_rows, dealt_by_day
 from tickwise.operators.prepare import TRADING
 from tickwise.schemas import QUOTE_MEASURES
 
@@ -29,7 +29,7 @@ def version_changes(rows: DataFrame) -> DataFrame:
     day it landed on, however often it was fetched.
     """
     version = F.struct(slice_end_key("source_path").alias("slice_end"), "source_path", *QUOTE_MEASURES)
-    dealt = accepted_rows(rows).repartition("code", "trade_date")  # serves the window too
+    dealt = dealt_by_day(accepted_rows(rows), rows.count())  # serves the window too
     daily = dealt.groupBy("code", "trade_date", utc_date("loaded_at").alias("as_of")).agg(F.max(version).alias("landed"))
     so_far = Window.partitionBy("code", "trade_date").orderBy("as_of")
     old = F.max("landed").over(so_far.rowsBetween(Window.unboundedPreceding, -1))

@@ -53,7 +53,7 @@ def merge_into_quotes(batch: DataFrame, table: str) -> list[int]:
         return []
     old = existing_partitions(spark, table, "trade_month", months)
     if old is None:
-        merged = C.pick_latest_version(accepted.drop("trade_month")).withColumn("trade_month", month_of())
+        merged = C.pick_latest_version(accepted.drop("trade_month"), batch.count()).withColumn("trade_month", month_of())
         overwrite_partitions(merged, table, "trade_month", "code")
         return months
     merged = C.merge_versions(old.select(*CONSOLIDATED_COLUMNS), batch).withColumn("trade_month", month_of())
