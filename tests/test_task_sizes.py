@@ -29,6 +29,13 @@ def test_consolidation_takes_more_tasks_for_more_rows(landed, monkeypatch):
     assert quotes.count() == 1000
 
 
+def test_rows_that_compress_well_do_not_meet_in_few_tasks(landed, monkeypatch):
+    monkeypatch.setattr(C, "ROWS_PER_TASK", 1000)
+    dealt = C.dealt_by_day(landed, 4000).groupBy("code", "trade_date").count()
+    dealt.collect()  # Spark merges small partitions, if at all, once it knows their size
+    assert dealt.rdd.getNumPartitions() == 8
+
+
 def test_windows_over_codes_take_more_tasks_for_more_rows(landed, monkeypatch):
     monkeypatch.setattr(C, "ROWS_PER_TASK", 100, raising=False)
     assert C.dealt_by_code(landed, 4000).rdd.getNumPartitions() == 40
